@@ -139,6 +139,7 @@ _DECODED = T.StructType(
         T.StructField("date_text", T.StringType()),
         T.StructField("station", T.StringType()),
         T.StructField("degrees", T.DoubleType()),
+        T.StructField("degrees_nan", T.BooleanType()),
         T.StructField("raining", T.IntegerType()),
     ]
 )
@@ -146,20 +147,25 @@ _DECODED = T.StructType(
 
 @F.pandas_udf(_DECODED)
 def _decode_batch(values: pd.Series) -> pd.DataFrame:
+    # Arrow turns a pandas NaN into null, so NaN degrees travel as a flag.
     rows = []
+    unreadable = (False, None, None, None, False, None)
     for raw in values:
         if raw is None:
-            rows.append((False, None, None, None, None))
+            rows.append(unreadable)
             continue
         try:
             date_text, station, degrees, raining = decode_report(bytes(raw))
         except MalformedMessage:
-            rows.append((False, None, None, None, None))
+            rows.append(unreadable)
             continue
-        rows.append((True, date_text, station, degrees, raining))
-    frame = pd.DataFrame(rows, columns=["readable", "date_text", "station", "degrees", "raining"])
+        rows.append((True, date_text, station, degrees, degrees != degrees, raining))
+    frame = pd.DataFrame(
+        rows, columns=["readable", "date_text", "station", "degrees", "degrees_nan", "raining"]
+    )
     frame["raining"] = frame["raining"].astype("Int32")
     frame["readable"] = frame["readable"].astype(bool)
+    frame["degrees_nan"] = frame["degrees_nan"].astype(bool)
     return frame
 
 
@@ -182,6 +188,8 @@ def decode_proto_report(value: Column) -> Column:
     return F.struct(
         F.when(ok, d["station"]).alias("station"),
         F.when(ok, iso_date(d["date_text"])).alias("date"),
-        F.when(ok, d["degrees"]).alias("degrees"),
+        F.when(ok & d["degrees_nan"], F.lit(float("nan")))
+        .when(ok, d["degrees"])
+        .alias("degrees"),
         F.when(ok, d["raining"]).alias("raining"),
     )

@@ -32,12 +32,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy decoding.
+
+    A Parquet file splits only at row-group boundaries, so a topic stored in
+    few large row groups scans in few tasks and leaves cores idle while each
+    message is parsed. When the scan has fewer partitions than the cluster
+    has cores, the rows are spread round-robin first; a large input already
+    scans in many partitions and is left as it is (no extra shuffle).
+    """
+    try:
+        spark = df.sparkSession
+        cores = int(spark.sparkContext.defaultParallelism)
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    except Exception:
+        return df
+    return df
+
+
 def json_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, JSON_TOPIC)
+    return spread_for_decoding(read_table(spark, folder, JSON_TOPIC))
 
 
 def proto_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, PROTO_TOPIC)
+    return spread_for_decoding(read_table(spark, folder, PROTO_TOPIC))
 
 
 def report_archive(spark: SparkSession, folder: str) -> DataFrame:
