@@ -19,7 +19,7 @@ runs inside the JVM, in whole-stage code generation where Spark allows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARSE_SCHEMA = (
@@ -58,10 +58,10 @@ def parse_json_value(value: Column) -> Column:
     return F.from_json(F.when(F.is_valid_utf8(text), text), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
-def json_is_object(value: Column) -> Column:
+def json_is_object(value: Column, parsed: Column | None = None) -> Column:
     """True when the bytes are valid UTF-8 holding one well-formed JSON object."""
     text = value.cast("string")
-    parsed = parse_json_value(value)
+    parsed = parse_json_value(value) if parsed is None else parsed
     return (
         F.coalesce(F.is_valid_utf8(text), F.lit(False))
         & F.ltrim(text).startswith("{")
@@ -69,9 +69,8 @@ def json_is_object(value: Column) -> Column:
     ).alias("is_object")
 
 
-def decode_json_report(value: Column) -> Column:
-    """Decode one JSON message value into ``struct<station, date, degrees, raining>``."""
-    parsed = parse_json_value(value)
+def report_fields(parsed: Column) -> Column:
+    """``struct<station, date, degrees, raining>`` from a value parsed by :func:`parse_json_value`."""
     station_v, date_v = parsed["station"], parsed["date"]
     degrees_v, raining_v = parsed["degrees"], parsed["raining"]
     station = F.when(_kind(station_v) == "STRING", F.variant_get(station_v, "$", "string"))
@@ -88,6 +87,28 @@ def decode_json_report(value: Column) -> Column:
     )
 
 
+def decode_json_report(value: Column) -> Column:
+    """Decode one JSON message value into ``struct<station, date, degrees, raining>``.
+
+    For whole tables prefer :func:`decode_json_frame`, which parses each value
+    exactly once.
+    """
+    return report_fields(parse_json_value(value))
+
+
+def decode_json_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus station, date, degrees and raining decoded from ``value``.
+
+    The value is parsed once in its own projection; the fields are then read
+    from the parsed struct inside a one-row ``inline`` generator. The generator
+    keeps later filters on the decoded fields where they are written, so the
+    optimizer cannot copy the parse below an exchange (for example the
+    round-robin spread of a small scan) or evaluate it twice.
+    """
+    parsed = df.select(*keep, parse_json_value(F.col(value)).alias("_parsed"))
+    return parsed.select(*keep, F.inline(F.array(report_fields(F.col("_parsed")))))
+
+
 def encode_json_report(
     station: Column, date: Column, degrees: Column, raining: Column
 ) -> Column:

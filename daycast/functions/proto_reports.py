@@ -17,7 +17,7 @@ from __future__ import annotations
 import struct as _struct
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,12 +178,7 @@ def encode_proto_report(
     )
 
 
-def decode_proto_report(value: Column) -> Column:
-    """Decode Report bytes into ``struct<station, date, degrees, raining>``.
-
-    Unreadable bytes (or a null value) give four nulls.
-    """
-    d = _decode_batch(value)
+def _report_fields(d: Column) -> Column:
     ok = d["readable"]
     return F.struct(
         F.when(ok, d["station"]).alias("station"),
@@ -193,3 +188,22 @@ def decode_proto_report(value: Column) -> Column:
         .alias("degrees"),
         F.when(ok, d["raining"]).alias("raining"),
     )
+
+
+def decode_proto_report(value: Column) -> Column:
+    """Decode Report bytes into ``struct<station, date, degrees, raining>``.
+
+    Unreadable bytes (or a null value) give four nulls.
+    """
+    return _report_fields(_decode_batch(value))
+
+
+def decode_proto_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the decoded report fields of ``value``.
+
+    The Arrow batch decoder runs in its own projection and the fields are read
+    inside a one-row ``inline`` generator, so filters on decoded fields stay
+    above it and each message is decoded once, after any spread of the scan.
+    """
+    decoded = df.select(*keep, _decode_batch(F.col(value)).alias("_decoded"))
+    return decoded.select(*keep, F.inline(F.array(_report_fields(F.col("_decoded")))))

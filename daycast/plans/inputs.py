@@ -3,25 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from daycast.functions.json_reports import decode_json_report
-from daycast.functions.proto_reports import decode_proto_report
+from daycast.functions.json_reports import decode_json_frame
+from daycast.functions.proto_reports import decode_proto_frame
 from daycast.operators.keyed import keyed_predictions, latest_reports
 from daycast.sources import tables
 
 
 def decode_json_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Envelope rows -> ``keep`` columns plus station, date, degrees, raining."""
-    return messages.select(*keep, decode_json_report(F.col("value")).alias("_r")).select(
-        *keep, "_r.*"
-    )
+    return decode_json_frame(messages, "value", keep)
 
 
 def decode_proto_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    return messages.select(*keep, decode_proto_report(F.col("value")).alias("_r")).select(
-        *keep, "_r.*"
-    )
+    return decode_proto_frame(messages, "value", keep)
 
 
 def json_reports(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daycast.functions.calendar import epoch_micros_of_day_start
-from daycast.functions.json_reports import decode_json_report, json_is_object
+from daycast.functions.json_reports import json_is_object, parse_json_value, report_fields
 from daycast.functions.names import canonical_name_udf
 from daycast.functions.validation import first_failure, report_checks
 from daycast.operators import features as feat
@@ -69,13 +69,20 @@ def approx_stations_per_day(spark: SparkSession, folder: str, rsd: float = 0.01)
 
 
 def classify_json_messages(messages: DataFrame) -> DataFrame:
-    """Decoded fields plus ``valid`` and the first failing check as ``reason``."""
-    decoded = messages.select(
+    """Decoded fields plus ``valid`` and the first failing check as ``reason``.
+
+    Each value is parsed once; the object test and the fields are read from
+    the parsed struct.
+    """
+    parsed = messages.select(
+        "partition_id", "log_offset", "value", parse_json_value(F.col("value")).alias("_parsed")
+    )
+    decoded = parsed.select(
         "partition_id",
         "log_offset",
         "value",
-        decode_json_report(F.col("value")).alias("r"),
-        json_is_object(F.col("value")).alias("is_object"),
+        report_fields(F.col("_parsed")).alias("r"),
+        json_is_object(F.col("value"), F.col("_parsed")).alias("is_object"),
     )
     r = decoded["r"]
     checks = [("not_object", F.col("is_object"))] + report_checks(
