@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daycast.functions.json_reports import decode_json_frame
 from daycast.functions.proto_reports import decode_proto_frame
 from daycast.operators.keyed import keyed_predictions, latest_reports
 from daycast.sources import tables
+from daycast.workspace import materialize, run_folder
 
 
 def decode_json_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -38,3 +40,16 @@ def latest_json_reports(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed prediction table after every recorded write."""
     return keyed_predictions(tables.prediction_writes(spark, folder))
+
+
+def keyed_json_reports(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Decoded JSON reports with a station and a date, written once for ``job`` and read back.
+
+    Jobs that use the reports in several branches (the three sides of the
+    feature join) scan this compact table instead of parsing every message
+    three times.
+    """
+    decoded = json_reports(spark, folder).where(
+        F.col("station").isNotNull() & F.col("date").isNotNull()
+    )
+    return materialize(decoded, f"{run_folder(spark, job)}/reports")

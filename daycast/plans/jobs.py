@@ -60,7 +60,10 @@ def topic_feature_stream(spark: SparkSession, topic_path: str, direction: str =
                          lateness_days: int | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Feature rows from the JSON topic at ``topic_path``, as a stream."""
-    messages = io.table_stream(spark, topic_path, ENVELOPE_SCHEMA, max_files_per_trigger)
+    messages = io.table_stream(
+        spark, topic_path, ENVELOPE_SCHEMA, max_files_per_trigger,
+        spread=io.default_state_partitions(spark),
+    )
     return stream_feature_rows(decode_json_messages(messages), direction, lateness_days)
 
 

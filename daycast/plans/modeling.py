@@ -16,13 +16,7 @@ from daycast.operators import features as feat
 from daycast.operators import modeling as ml
 from daycast.sources import tables
 from daycast.sources.schemas import FEATURE_COLUMNS
-from daycast.workspace import run_folder, stable_folder
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return a scan of what was written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+from daycast.workspace import materialize, run_folder, stable_folder
 
 
 def labelled_archive_rows(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -16,7 +16,7 @@ from daycast.functions.calendar import day_of
 from daycast.operators import features as feat
 from daycast.operators.features import usable_features
 from daycast.operators.keyed import PREDICTION_PRECEDENCE
-from daycast.plans.inputs import json_reports, latest_json_reports, prediction_table
+from daycast.plans.inputs import keyed_json_reports, latest_json_reports, prediction_table
 from daycast.sources import tables
 from daycast.sources.keyed_table import KeyedTable
 from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_COLUMNS, PREDICTION_KEY
@@ -103,7 +103,8 @@ def prediction_flips(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: usable future-direction feature days on the JSON topic with a prediction."""
-    rows = usable_features(feat.feature_rows(json_reports(spark, folder), "future"), FEATURE_COLUMNS)
+    reports = keyed_json_reports(spark, folder, "prediction_coverage")
+    rows = usable_features(feat.feature_rows(reports, "future"), FEATURE_COLUMNS)
     days = rows.select(*PREDICTION_KEY).distinct()
     keyed = prediction_table(spark, folder).select(*PREDICTION_KEY, F.lit(1).alias("hit"))
     joined = days.join(keyed, PREDICTION_KEY, "left")

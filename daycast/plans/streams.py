@@ -41,7 +41,10 @@ DECODED_SCHEMA = T.StructType(
 
 
 def _topic(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    return io.table_stream(spark, path, ENVELOPE_SCHEMA, max_files)
+    """A topic as a stream, spread over the cluster's cores for decoding."""
+    return io.table_stream(
+        spark, path, ENVELOPE_SCHEMA, max_files, spread=io.default_state_partitions(spark)
+    )
 
 
 def _drain_to_parquet(spark: SparkSession, stream: DataFrame, run: str, schema: T.StructType,

@@ -16,6 +16,7 @@ from daycast.operators.keyed import MESSAGE_PRECEDENCE, latest_per_key
 from daycast.operators.runs import daily_flags, gaps
 from daycast.plans.inputs import (
     json_reports,
+    keyed_json_reports,
     latest_json_reports,
     proto_reports,
 )
@@ -41,8 +42,13 @@ def latest_report_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_features(spark: SparkSession, folder: str, direction: str) -> DataFrame:
-    """Feature rows over the JSON topic in ``direction`` ('past' or 'future')."""
-    return feat.feature_rows(json_reports(spark, folder), direction)
+    """Feature rows over the JSON topic in ``direction`` ('past' or 'future').
+
+    The messages are decoded once into a written report table; the three
+    sides of the offset join scan that table.
+    """
+    reports = keyed_json_reports(spark, folder, f"log_features_{direction}")
+    return feat.feature_rows(reports, direction)
 
 
 def log_features_past(spark: SparkSession, folder: str) -> DataFrame:

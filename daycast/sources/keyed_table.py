@@ -84,8 +84,12 @@ class KeyedTable:
             self.values,
             keep_precedence=True,
         ).select(*cols)
+        # Rebalance on the partition columns: adaptive execution then writes
+        # few, reasonably sized files per table partition, splitting a large
+        # partition over several tasks instead of one.
         (
-            merged.write.mode("overwrite")
+            merged.hint("rebalance", *self.partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_by)
             .parquet(self.path)

@@ -45,19 +45,25 @@ def table_stream(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet file or folder at ``path`` (earliest first, by file time).
 
     The file source watches folders; a single file is watched through its
-    folder with a file-name filter.
+    folder with a file-name filter. ``spread`` spreads each micro-batch
+    round-robin over that many partitions before CPU-heavy work such as
+    message decoding: a micro-batch of a few large files (or, with Kafka, of a
+    topic with few partitions) would otherwise be decoded by a few tasks.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
-        return reader.load(path)
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", name).load(folder or ".")
+        stream = reader.load(path)
+    else:
+        folder, _, name = path.rstrip("/").rpartition("/")
+        stream = reader.option("pathGlobFilter", name).load(folder or ".")
+    return stream.repartition(spread) if spread else stream
 
 
 @contextlib.contextmanager

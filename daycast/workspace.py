@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -43,3 +43,15 @@ def stable_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{storage_root(spark)}/daycast/{job}/{tag}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return a scan of what was written.
+
+    Used where a costly intermediate result feeds several branches of a plan:
+    the branches then scan compact Parquet instead of recomputing it, and the
+    lineage stops at the written table, so a lost executor does not send the
+    job back to the raw input.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
