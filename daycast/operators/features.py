@@ -1,9 +1,10 @@
 """Day-offset joins and feature rows over keyed daily series.
 
 A feature row holds a report of day D together with the same station's
-readings of two neighbouring days. ``direction="future"`` takes D+1 and D+2
-(what the original training job did, although it named the columns
-``prev1_*`` and ``prev2_*``); ``direction="past"`` takes D-1 and D-2.
+readings of two neighbouring days. ``direction="future"`` takes D+1 and D+2,
+``direction="past"`` takes D-1 and D-2. Both keep the established column
+names ``prev1_*`` and ``prev2_*``, so existing feature tables and saved models
+stay readable; the direction argument says which days they hold.
 
 Two physical forms are offered:
 

@@ -17,7 +17,7 @@ from tests.helpers import assert_same_bag
 
 
 def python_decode(raw):
-    """Brute-force reference: the decoding rules written out in plain Python."""
+    """Brute-force version: the decoding rules written out in plain Python."""
     nulls = (None, None, None, None)
     if raw is None:
         return nulls
