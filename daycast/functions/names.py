@@ -10,12 +10,18 @@ the number of reports.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDFs that use it, so Python workers run
+# them even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def canonical_name(name: str) -> str:
     return unicodedata.normalize("NFC", name).strip().casefold()

@@ -15,14 +15,20 @@ string that is not UTF-8 make the whole message unreadable (four nulls).
 from __future__ import annotations
 
 import struct as _struct
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daycast.functions.json_reports import iso_date
 
+# Ship this module's code with the UDFs that use it, so Python workers run
+# them even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Field number -> wire type of the Report message (2: length-delimited,
 # 1: 64-bit, 0: varint).
 REPORT_WIRE_TYPES = {1: 2, 2: 2, 3: 1, 4: 0}

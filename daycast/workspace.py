@@ -9,6 +9,7 @@ must see what a job wrote, and a lost executor must not take it along.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,12 @@ def storage_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and _is_local(spark):
+        # A single-machine session has no shared storage to name; a fresh
+        # folder on this machine is what every task sees.
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir "
@@ -31,6 +38,13 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{storage_root(spark)}/daycast/{job}/{uuid.uuid4().hex}"
