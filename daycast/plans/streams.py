@@ -296,35 +296,43 @@ def daily_counts_stream(spark: SparkSession, topic_path: str, run: str,
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "date",
-            "station",
-            F.lit(batch_id).cast("long").alias("batch"),
-            F.col("reports").cast("long"),
-            F.coalesce(F.col("rainy"), F.lit(0)).cast("long").alias("rainy"),
-            F.year("date").alias("report_year"),
-        )
-        per_station.merge(rows)
-        touched = rows.select("date").distinct()
-        fresh = (
-            per_station.read(spark)
-            .join(touched, "date", "left_semi")
-            .groupBy("date")
-            .agg(
-                F.sum("reports").cast("long").alias("reports"),
-                F.sum("rainy").cast("long").alias("rainy"),
-                F.count("station").alias("stations"),
-            )
-            .select(
+        batch.persist()
+        try:
+            rows = batch.select(
                 "date",
+                "station",
                 F.lit(batch_id).cast("long").alias("batch"),
-                "reports",
-                "rainy",
-                "stations",
+                F.col("reports").cast("long"),
+                F.coalesce(F.col("rainy"), F.lit(0)).cast("long").alias("rainy"),
                 F.year("date").alias("report_year"),
             )
-        )
-        daily.merge(fresh)
+            per_station.merge(rows)
+            # Touched days are bounded by the calendar, so they are broadcast;
+            # their years prune the scan of the (date, station) table.
+            touched = rows.select("report_year", "date").distinct()
+            years = [r[0] for r in touched.select("report_year").distinct().collect()]
+            fresh = (
+                per_station.read(spark)
+                .where(F.col("report_year").isin(years))
+                .join(F.broadcast(touched), ["report_year", "date"], "left_semi")
+                .groupBy("date")
+                .agg(
+                    F.sum("reports").cast("long").alias("reports"),
+                    F.sum("rainy").cast("long").alias("rainy"),
+                    F.count("station").alias("stations"),
+                )
+                .select(
+                    "date",
+                    F.lit(batch_id).cast("long").alias("batch"),
+                    "reports",
+                    "rainy",
+                    "stations",
+                    F.year("date").alias("report_year"),
+                )
+            )
+            daily.merge(fresh)
+        finally:
+            batch.unpersist()
 
     writer = (
         running.writeStream.outputMode("update")
