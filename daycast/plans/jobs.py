@@ -68,11 +68,14 @@ def topic_feature_stream(spark: SparkSession, topic_path: str, direction: str =
 
 
 def collect_features(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Drain the topic into future-direction feature rows at ``out``; return them read back."""
     stream = topic_feature_stream(spark, topic_path, "future", None, max_files_per_trigger)
     io.run_until_drained(
-        io.parquet_append(stream, out, checkpoint), spark, io.default_state_partitions(spark)
+        io.parquet_append(stream, out, checkpoint, files_per_batch),
+        spark,
+        io.default_state_partitions(spark),
     )
     return io.read_parquet_sink(spark, out, FEATURE_ROW_SCHEMA).select(*FEATURE_ROW_COLUMNS)
 

@@ -129,8 +129,17 @@ def run_for(
     return query
 
 
-def parquet_append(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Append a stream to a Parquet folder; the folder's commit log makes it exactly once."""
+def parquet_append(
+    stream: DataFrame, path: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataStreamWriter:
+    """Append a stream to a Parquet folder; the folder's commit log makes it exactly once.
+
+    ``files_per_batch`` (off by default) shuffles each micro-batch into that
+    many partitions, so a batch writes that many files; one file per batch
+    suits small, frequent batches, but it also makes the last stage serial.
+    """
+    if files_per_batch:
+        stream = stream.repartition(files_per_batch)
     return (
         stream.writeStream.format("parquet")
         .outputMode("append")

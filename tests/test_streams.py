@@ -132,3 +132,15 @@ def test_score_stream_covers_usable_keys(spark, sf0001, scratch):
     want = keys.select(*PREDICTION_KEY).distinct()
     assert_same_bag(_rows(out.select(*PREDICTION_KEY)), _rows(want))
     assert {r.prediction for r in out.collect()} <= {0.0, 1.0}
+
+
+def test_collect_features_one_file_per_batch(spark, odd_dir, scratch):
+    landing = os.path.join(scratch, "topic-compact")
+    _land(os.path.join(odd_dir, "json_messages.parquet"), landing, 3, "arrived_at")
+    out = os.path.join(scratch, "features")
+    rows = jobs.collect_features(
+        spark, landing, out, os.path.join(scratch, "ck-compact"), max_files_per_trigger=1, files_per_batch=1
+    )
+    assert_same_bag(_rows(rows), _rows(topics.log_features_future(spark, odd_dir)))
+    files = [f for f in os.listdir(out) if f.endswith(".parquet")]
+    assert 1 <= len(files) <= 3
