@@ -10,7 +10,7 @@ import pytest
 
 from daycast.plans import history, predictions, streams, topics
 from daycast.plans import jobs
-from tests.helpers import assert_same_bag
+from tests.helpers import assert_same_bag, bag
 
 
 def _land(table_path: str, landing: str, chunks: int, order: str) -> list[str]:
@@ -144,3 +144,26 @@ def test_collect_features_one_file_per_batch(spark, odd_dir, scratch):
     assert_same_bag(_rows(rows), _rows(topics.log_features_future(spark, odd_dir)))
     files = [f for f in os.listdir(out) if f.endswith(".parquet")]
     assert 1 <= len(files) <= 3
+
+
+def test_proto_stream_and_timed_run(spark, odd_dir, scratch):
+    landing = os.path.join(scratch, "proto")
+    _land(os.path.join(odd_dir, "proto_messages.parquet"), landing, 3, "arrived_at")
+    out = streams.decode_stream(spark, landing, os.path.join(scratch, "proto-run"), proto=True, max_files=1)
+    assert_same_bag(_rows(out), _rows(topics.decode_proto_topic(spark, odd_dir)))
+    json_landing = os.path.join(scratch, "json-timed")
+    _land(os.path.join(odd_dir, "json_messages.parquet"), json_landing, 2, "arrived_at")
+    timed = streams.timed_decode_run(spark, json_landing, os.path.join(scratch, "timed"), seconds=20)
+    # With a two-minute trigger only the first micro-batch (everything present) runs.
+    assert_same_bag(_rows(timed), _rows(topics.decode_json_topic(spark, odd_dir)))
+
+
+def test_late_drop_keeps_a_subset(spark, odd_dir, scratch):
+    landing = os.path.join(scratch, "late")
+    _land(os.path.join(odd_dir, "json_messages.parquet"), landing, 4, "arrived_at")
+    kept = _rows(streams.late_drop_stream(spark, landing, os.path.join(scratch, "late-run"), 3, max_files=1))
+    from pyspark.sql import functions as F
+
+    all_rows = _rows(topics.decode_json_topic(spark, odd_dir).where(F.col("date").isNotNull()))
+    assert not (bag(kept) - bag(all_rows))
+    assert len(kept) <= len(all_rows)

@@ -269,3 +269,20 @@ def test_approximate_distinct_stations(spark, folder):
     assert set(got) == set(exact)
     close = sum(abs(got[d] - len(s)) <= max(1, 0.05 * len(s)) for d, s in exact.items())
     assert close >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("direction,step", [("past", -1), ("future", 1)])
+def test_log_features_brute_force(spark, folder, direction, step):
+    by_key = defaultdict(list)
+    for m in _decoded(folder):
+        if m["station"] is not None and m["date"] is not None:
+            by_key[(m["station"], m["date"])].append(m)
+    want = []
+    for (s, d), rs in by_key.items():
+        for r in rs:
+            for a in by_key.get((s, d + step * DAY), []):
+                for b in by_key.get((s, d + 2 * step * DAY), []):
+                    want.append((s, d, r["degrees"], r["raining"], d.year, d.month, d.day,
+                                 a["degrees"], a["raining"], b["degrees"], b["raining"]))
+    fn = topics.log_features_past if direction == "past" else topics.log_features_future
+    assert_same_bag(_rows(fn(spark, folder)), want)
