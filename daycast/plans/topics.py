@@ -323,3 +323,33 @@ def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("variants"), F.sum("n").alias("rows"))
         .where(F.col("variants") >= 2)
     )
+
+
+def canonical_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One current report per canonical station name and day from the JSON topic.
+
+    Spelling variants of a station (white space, letter case, Unicode form)
+    split its daily series; here they are folded to one canonical name (NFC,
+    trimmed, case-folded) before the latest arrival is chosen. The name
+    folding runs on distinct written names only and is joined back; the
+    reduction is the usual ``max(struct(...))`` by arrival.
+    Output: station (canonical), date, degrees, raining, variants (distinct
+    written names that reported that day).
+    """
+    decoded = json_reports(spark, folder, keep=tuple(MESSAGE_PRECEDENCE)).where(
+        F.col("station").isNotNull() & F.col("date").isNotNull()
+    )
+    names = decoded.select("station").distinct()
+    names = names.select("station", canonical_name_udf(F.col("station")).alias("canonical"))
+    rows = decoded.join(names, "station", "inner")
+    latest = latest_per_key(
+        rows.withColumnRenamed("station", "written").withColumnRenamed("canonical", "station"),
+        ["station", "date"],
+        MESSAGE_PRECEDENCE,
+        ["degrees", "raining"],
+    )
+    spellings = (
+        rows.groupBy(F.col("canonical").alias("station"), "date")
+        .agg(F.count_distinct("station").alias("variants"))
+    )
+    return latest.join(spellings, ["station", "date"], "inner")

@@ -286,3 +286,18 @@ def test_log_features_brute_force(spark, folder, direction, step):
                                  a["degrees"], a["raining"], b["degrees"], b["raining"]))
     fn = topics.log_features_past if direction == "past" else topics.log_features_future
     assert_same_bag(_rows(fn(spark, folder)), want)
+
+
+def test_canonical_latest_reports(spark, folder):
+    msgs = []
+    for m in _decoded(folder):
+        if m["station"] is None or m["date"] is None:
+            continue
+        canon = unicodedata.normalize("NFC", m["station"]).strip().casefold()
+        msgs.append(dict(m, written=m["station"], station=canon))
+    latest = _latest(msgs)
+    spellings = defaultdict(set)
+    for m in msgs:
+        spellings[(m["station"], m["date"])].add(m["written"])
+    want = [(s, d, m["degrees"], m["raining"], len(spellings[(s, d)])) for (s, d), m in latest.items()]
+    assert_same_bag(_rows(topics.canonical_latest_reports(spark, folder)), want)
