@@ -8,7 +8,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from daycast.plans import history, predictions, streams, topics
+from daycast.plans import streams, topics
 from daycast.plans import jobs
 from tests.helpers import assert_same_bag, bag
 
