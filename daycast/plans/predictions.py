@@ -80,7 +80,9 @@ def prediction_flips(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose prediction changed between successive writes, and how often.
 
     Identical rows count once. The window is partitioned by the full key (one
-    station-day), so a partition holds only that key's rewrites.
+    station-day), so a partition holds only that key's distinct writes, at
+    most one per write batch and write time however often a batch was
+    replayed.
     """
     writes = tables.prediction_writes(spark, folder).distinct()
     w = Window.partitionBy(*PREDICTION_KEY).orderBy("batch_id", "written_at", "prediction")
