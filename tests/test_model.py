@@ -68,3 +68,10 @@ def test_train_job_reports_consistent_counts(spark, sf0001):
     ]
     scored = jobs.saved_model_batch_score(spark, sf0001)
     assert scored.where(~F.col("prediction").isin(0.0, 1.0)).count() == 0
+    from daycast.operators.features import usable_features
+    from daycast.plans import archive
+    from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_KEY
+
+    keys = usable_features(archive.archive_features_future(spark, sf0001), FEATURE_COLUMNS)
+    want = sorted(tuple(r) for r in keys.select(*PREDICTION_KEY).distinct().collect())
+    assert sorted(tuple(r) for r in scored.select(*PREDICTION_KEY).collect()) == want
