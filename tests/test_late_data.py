@@ -69,3 +69,25 @@ def _run(spark, scratch, direction, lateness):
 )
 def test_late_days_and_restarts(spark, scratch, direction, lateness, expected):
     assert _run(spark, scratch, direction, lateness) == expected
+
+
+def test_watermark_bounds_join_state(spark, odd_dir, scratch):
+    """With a lateness bound the join state is evicted as event time advances."""
+    from daycast.plans.inputs import decode_json_messages
+    from daycast.streaming import io
+    from daycast.streaming.joins import stream_feature_rows
+    from tests.test_streams import _land
+
+    landing = os.path.join(scratch, "topic")
+    _land(os.path.join(odd_dir, "json_messages.parquet"), landing, 8, "arrived_at")
+    from daycast.sources.schemas import ENVELOPE_SCHEMA
+
+    state = {}
+    for lateness in (None, 3):
+        msgs = io.table_stream(spark, landing, ENVELOPE_SCHEMA, max_files_per_trigger=1)
+        rows = stream_feature_rows(decode_json_messages(msgs), "past", lateness)
+        run = os.path.join(scratch, f"run-{lateness}")
+        query = io.run_until_drained(io.parquet_append(rows, f"{run}/out", f"{run}/ck"), spark, 2)
+        last = query.recentProgress[-1]
+        state[lateness] = sum(op["numRowsTotal"] for op in last["stateOperators"])
+    assert state[3] < state[None] / 4
