@@ -196,3 +196,37 @@ def test_archive_quarantine(spark, folder):
             reason = None
         want.append((s, d, g, rain, reason is None, reason))
     assert_same_bag([tuple(r) for r in archive.archive_quarantine(spark, folder).collect()], want)
+
+
+def test_canonical_history_features(spark, folder):
+    import unicodedata
+
+    def fold(name):
+        return unicodedata.normalize("NFC", name).strip().casefold()
+
+    best = {}
+    for r in _load(folder, "report_archive"):
+        if r["station"] is None or r["date"] is None:
+            continue
+        k = (fold(r["station"]), r["date"])
+        g = r["degrees"]
+        rank = (0, (1, g, r["raining"] if r["raining"] is not None else -1) if _finite(g)
+                else (0, -math.inf, r["raining"] if r["raining"] is not None else -1))
+        if k not in best or rank[1] > best[k][0][1]:
+            best[k] = (rank, (g, r["raining"]))
+    for m in _decoded(folder):
+        if m["station"] is None or m["date"] is None:
+            continue
+        k = (fold(m["station"]), m["date"])
+        ts = m["arrived_at"].astimezone(dt.timezone.utc)
+        rank = (1, (ts, m["partition_id"], m["log_offset"]))
+        if k not in best or best[k][0][0] == 0 or rank[1] > best[k][0][1]:
+            best[k] = (rank, (m["degrees"], m["raining"]))
+    want = []
+    for (s, d), (_, (g, r)) in best.items():
+        a, b = best.get((s, d - DAY)), best.get((s, d - 2 * DAY))
+        if a and b:
+            want.append((s, d, g, r, d.year, d.month, d.day, a[1][0], a[1][1], b[1][0], b[1][1]))
+    got = [tuple(r) for r in history.canonical_history_features(spark, folder).collect()]
+    assert len(got) == len(want)
+    assert {g[:2] for g in got} == {w[:2] for w in want}
