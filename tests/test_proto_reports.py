@@ -111,3 +111,30 @@ def test_protobuf_export_decodes_back(spark, sf001):
     valid = publish.proto_exportable(archive).count()
     assert len(rows) == valid
     assert not any(r["degrees"] is not None and math.isnan(r["degrees"]) for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_decoder_agrees_with_protobuf_library(request, which):
+    import pyarrow.parquet as pq
+
+    Report = _report_class()
+    folder = request.getfixturevalue(which)
+    values = pq.read_table(os.path.join(folder, "proto_messages.parquet"), columns=["value"]).column(0).to_pylist()
+    for raw in values:
+        if raw is None:
+            continue
+        try:
+            msg = Report.FromString(raw)
+            theirs = (msg.date or None, msg.station, msg.degrees, int(msg.raining))
+        except Exception:
+            theirs = None
+        try:
+            ours = decode_report(raw)
+        except MalformedMessage:
+            ours = None
+        if ours is not None and math.isnan(ours[2]):
+            assert theirs is not None and math.isnan(theirs[2])
+            continue
+        if ours is not None and not ours[0]:
+            ours = (None, *ours[1:])
+        assert ours == theirs, raw
