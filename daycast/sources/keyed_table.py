@@ -71,38 +71,36 @@ class KeyedTable:
     def merge(self, batch: DataFrame) -> None:
         """Upsert ``batch`` (all stored columns) into the table by key.
 
-        The batch is kept for the merge (it is read twice). Its distinct
-        partition values are fetched first: their number is bounded by the
-        partition function (calendar years or months, or a fixed shard count),
-        not by the data. They become a plain filter on the partition columns,
-        so the scan of stored rows is pruned to the touched partitions.
+        The batch is read twice: first only its partition columns, whose
+        distinct values are bounded by the partition function (calendar years
+        or months, or a fixed shard count), not by the data; they become a
+        plain filter on the partition columns, so the scan of stored rows is
+        pruned to the touched partitions. A caller whose batch is costly to
+        recompute (a streaming micro-batch) persists it around the merge.
         """
         spark = batch.sparkSession
         cols = [f.name for f in self.schema.fields]
-        incoming = batch.select(*cols).persist()
-        try:
-            touched = [tuple(r) for r in incoming.select(*self.partition_by).distinct().collect()]
-            if not touched:
-                return
-            part = F.struct(*[F.col(c) for c in self.partition_by])
-            wanted = [F.struct(*[F.lit(v) for v in row]) for row in touched]
-            stored = self.read(spark).where(part.isin(*wanted))
-            merged = latest_per_key(
-                stored.unionByName(incoming),
-                [*self.key, *[p for p in self.partition_by if p not in self.key]],
-                self.precedence,
-                self.values,
-                keep_precedence=True,
-            ).select(*cols)
-            # Rebalance on the partition columns: adaptive execution then
-            # writes few, reasonably sized files per table partition, splitting
-            # a large partition over several tasks instead of one.
-            (
-                merged.hint("rebalance", *self.partition_by)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*self.partition_by)
-                .parquet(self.path)
-            )
-        finally:
-            incoming.unpersist()
+        incoming = batch.select(*cols)
+        touched = [tuple(r) for r in incoming.select(*self.partition_by).distinct().collect()]
+        if not touched:
+            return
+        part = F.struct(*[F.col(c) for c in self.partition_by])
+        wanted = [F.struct(*[F.lit(v) for v in row]) for row in touched]
+        stored = self.read(spark).where(part.isin(*wanted))
+        merged = latest_per_key(
+            stored.unionByName(incoming),
+            [*self.key, *[p for p in self.partition_by if p not in self.key]],
+            self.precedence,
+            self.values,
+            keep_precedence=True,
+        ).select(*cols)
+        # Rebalance on the partition columns: adaptive execution then
+        # writes few, reasonably sized files per table partition, splitting
+        # a large partition over several tasks instead of one.
+        (
+            merged.hint("rebalance", *self.partition_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_by)
+            .parquet(self.path)
+        )

@@ -163,7 +163,13 @@ def keyed_upsert(
     """Merge every micro-batch, shaped by ``prepare(batch, batch_id)``, into ``table``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch, batch_id))
+        # The merge reads the micro-batch twice; keep it rather than rerun
+        # the stateful plan that produced it.
+        batch.persist()
+        try:
+            table.merge(prepare(batch, batch_id))
+        finally:
+            batch.unpersist()
 
     return (
         stream.writeStream.outputMode(output_mode)
