@@ -72,8 +72,9 @@ def _merged(folder):
             continue
         k = (r["station"], r["date"])
         g = r["degrees"]
-        rank = (0 if g is None or math.isnan(g) else 1, -math.inf if g is None or math.isnan(g) else g,
-                -1 if r["raining"] is None else r["raining"])
+        missing = g is None or math.isnan(g)
+        rank = (0 if missing else 1, -math.inf if missing else g,
+                -1 if r["raining"] is None else r["raining"], 1 if g is not None and math.isnan(g) else 0)
         if k not in out or rank > out[k][0]:
             out[k] = (rank, (r["station"], r["date"], g, r["raining"], "archive"))
     for k, m in _latest(_decoded(folder)).items():
@@ -82,10 +83,7 @@ def _merged(folder):
 
 
 def test_archive_log_merge(spark, folder):
-    got = _rows(history.archive_log_merge(spark, folder))
-    want = _merged(folder)
-    # Archive-only keys whose copies tie on NaN against null degrees may pick either copy.
-    assert_same_bag([g[:2] + g[3:] for g in got], [w[:2] + w[3:] for w in want])
+    assert_same_bag(_rows(history.archive_log_merge(spark, folder)), _merged(folder))
 
 
 def test_history_features_past(spark, folder):
