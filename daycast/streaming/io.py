@@ -66,23 +66,37 @@ def table_stream(
     return stream.repartition(spread) if spread else stream
 
 
-@contextlib.contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Set the shuffle partitions a new stateful query fixes in its checkpoint.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
 
-    The number is read only when a query starts for the first time; a restart
-    keeps the one in its checkpoint. ``None`` leaves the session setting.
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None, store: str | None = ROCKSDB_STATE_STORE):
+    """Settings a new stateful query fixes in its checkpoint: state partitions and store.
+
+    They are read only when a query starts for the first time; a restart
+    keeps the ones in its checkpoint. Unless the session names a state store
+    other than Spark's in-memory default, ``store`` is used: the RocksDB store
+    keeps join and aggregation state off the JVM heap, so state that grows
+    with the data (or several stateful queries in one session) does not
+    exhaust executor memory. ``None`` for ``partitions`` leaves the session
+    settings untouched.
     """
     if partitions is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {"spark.sql.shuffle.partitions": str(partitions)}
+    if store and spark.conf.get(_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        wanted[_STORE_KEY] = store
+    before = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def default_state_partitions(spark: SparkSession) -> int | None:
