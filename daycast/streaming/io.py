@@ -72,7 +72,12 @@ _STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 @contextlib.contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None, store: str | None = ROCKSDB_STATE_STORE):
+def state_partitions(
+    spark: SparkSession,
+    partitions: int | None,
+    store: str | None = ROCKSDB_STATE_STORE,
+    track_rows: bool = False,
+):
     """Settings a new stateful query fixes in its checkpoint: state partitions and store.
 
     They are read only when a query starts for the first time; a restart
@@ -80,8 +85,10 @@ def state_partitions(spark: SparkSession, partitions: int | None, store: str | N
     other than Spark's in-memory default, ``store`` is used: the RocksDB store
     keeps join and aggregation state off the JVM heap, so state that grows
     with the data (or several stateful queries in one session) does not
-    exhaust executor memory. ``None`` for ``partitions`` leaves the session
-    settings untouched.
+    exhaust executor memory. Unless ``track_rows`` is set, RocksDB does not
+    count its rows (the count costs a read before every write); progress
+    reports then show no state row totals. ``None`` for ``partitions`` leaves
+    the session settings untouched.
     """
     if partitions is None:
         yield
@@ -89,14 +96,18 @@ def state_partitions(spark: SparkSession, partitions: int | None, store: str | N
     wanted = {"spark.sql.shuffle.partitions": str(partitions)}
     if store and spark.conf.get(_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
         wanted[_STORE_KEY] = store
-    before = {k: spark.conf.get(k) for k in wanted}
+        wanted["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = str(track_rows).lower()
+    before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
         spark.conf.set(k, v)
     try:
         yield
     finally:
         for k, v in before.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def default_state_partitions(spark: SparkSession) -> int | None:
@@ -112,9 +123,14 @@ def run_until_drained(
     spark: SparkSession | None = None,
     partitions: int | None = None,
     timeout_s: float | None = None,
+    track_state_rows: bool = False,
 ) -> StreamingQuery:
     """Start with ``availableNow``, process everything there is, and stop."""
-    ctx = state_partitions(spark, partitions) if spark is not None else contextlib.nullcontext()
+    ctx = (
+        state_partitions(spark, partitions, track_rows=track_state_rows)
+        if spark is not None
+        else contextlib.nullcontext()
+    )
     with ctx:
         query = writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()

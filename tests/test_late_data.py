@@ -87,7 +87,9 @@ def test_watermark_bounds_join_state(spark, odd_dir, scratch):
         msgs = io.table_stream(spark, landing, ENVELOPE_SCHEMA, max_files_per_trigger=1)
         rows = stream_feature_rows(decode_json_messages(msgs), "past", lateness)
         run = os.path.join(scratch, f"run-{lateness}")
-        query = io.run_until_drained(io.parquet_append(rows, f"{run}/out", f"{run}/ck"), spark, 2)
+        query = io.run_until_drained(
+            io.parquet_append(rows, f"{run}/out", f"{run}/ck"), spark, 2, track_state_rows=True
+        )
         last = query.recentProgress[-1]
         state[lateness] = sum(op["numRowsTotal"] for op in last["stateOperators"])
     assert state[3] < state[None] / 4
