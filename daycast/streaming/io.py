@@ -72,7 +72,7 @@ _STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 @contextlib.contextmanager
-def state_partitions(
+def stateful_settings(
     spark: SparkSession,
     partitions: int | None,
     store: str | None = ROCKSDB_STATE_STORE,
@@ -127,7 +127,7 @@ def run_until_drained(
 ) -> StreamingQuery:
     """Start with ``availableNow``, process everything there is, and stop."""
     ctx = (
-        state_partitions(spark, partitions, track_rows=track_state_rows)
+        stateful_settings(spark, partitions, track_rows=track_state_rows)
         if spark is not None
         else contextlib.nullcontext()
     )
@@ -151,7 +151,7 @@ def run_for(
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Run with a processing-time trigger of ``interval``, then stop after ``seconds``."""
-    ctx = state_partitions(spark, partitions) if spark is not None else contextlib.nullcontext()
+    ctx = stateful_settings(spark, partitions) if spark is not None else contextlib.nullcontext()
     with ctx:
         query = writer.trigger(processingTime=interval).start()
     query.awaitTermination(seconds)
