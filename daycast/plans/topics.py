@@ -353,3 +353,53 @@ def canonical_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count_distinct("station").alias("variants"))
     )
     return latest.join(spellings, ["station", "date"], "inner")
+
+
+# DuckDB SQL over the same tables, stating the results of the raw-message
+# reports above for tests (they need no decoding).
+
+TOP_MESSAGE_KEYS_SQL = """
+WITH msgs AS (
+    SELECT key FROM json_messages UNION ALL SELECT key FROM proto_messages
+), counts AS (
+    SELECT key, CAST(count(*) AS BIGINT) AS messages FROM msgs WHERE key IS NOT NULL GROUP BY key
+)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, key ASC) AS INTEGER) AS rank,
+       key, messages, messages / (SELECT count(*) FROM msgs) AS share
+FROM counts
+ORDER BY messages DESC, key ASC
+LIMIT 10
+"""
+
+PARTITION_SKEW_SQL = """
+WITH msgs AS (
+    SELECT topic, partition_id, key, log_offset FROM json_messages
+    UNION ALL
+    SELECT topic, partition_id, key, log_offset FROM proto_messages
+), per_key AS (
+    SELECT topic, partition_id, key, count(*) AS n FROM msgs GROUP BY topic, partition_id, key
+), top AS (
+    SELECT topic, partition_id, key AS top_key, n AS top_n FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic, partition_id ORDER BY n DESC, key ASC) AS rn
+        FROM per_key WHERE key IS NOT NULL
+    ) WHERE rn = 1
+), totals AS (
+    SELECT topic, partition_id, CAST(count(*) AS BIGINT) AS messages,
+           CAST(count(DISTINCT key) AS BIGINT) AS distinct_keys,
+           CAST(count(*) - count(key) AS BIGINT) AS null_keys,
+           min(log_offset) AS min_offset, max(log_offset) AS max_offset
+    FROM msgs GROUP BY topic, partition_id
+)
+SELECT t.topic, t.partition_id, t.messages, t.distinct_keys, t.null_keys, p.top_key,
+       p.top_n / t.messages AS top_share, t.min_offset, t.max_offset
+FROM totals t LEFT JOIN top p ON p.topic = t.topic AND p.partition_id = t.partition_id
+"""
+
+REDELIVERIES_SQL = """
+SELECT key, value, CAST(count(*) AS BIGINT) AS copies, min(log_offset) AS first_offset,
+       max(log_offset) AS last_offset, min(arrived_at) AS first_arrival
+FROM json_messages
+WHERE value IS NOT NULL
+GROUP BY key, value
+HAVING count(*) >= 2
+"""

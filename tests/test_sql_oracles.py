@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from daycast.plans import archive, modeling, predictions
+from daycast.plans import archive, modeling, predictions, topics
 from tests.helpers import assert_same_bag, duckdb_rows, spark_rows
 
 CASES = {
+    "top_message_keys": (topics.top_message_keys, topics.TOP_MESSAGE_KEYS_SQL),
+    "partition_skew_report": (topics.partition_skew_report, topics.PARTITION_SKEW_SQL),
+    "message_redeliveries": (topics.message_redeliveries, topics.REDELIVERIES_SQL),
     "calendar_features": (archive.calendar_features, archive.CALENDAR_FEATURES_SQL),
     "archive_features_future": (archive.archive_features_future, archive.ARCHIVE_FEATURES_FUTURE_SQL),
     "archive_features_past": (archive.archive_features_past, archive.ARCHIVE_FEATURES_PAST_SQL),
