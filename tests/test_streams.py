@@ -167,3 +167,18 @@ def test_late_drop_keeps_a_subset(spark, odd_dir, scratch):
     all_rows = _rows(topics.decode_json_topic(spark, odd_dir).where(F.col("date").isNotNull()))
     assert not (bag(kept) - bag(all_rows))
     assert len(kept) <= len(all_rows)
+
+
+def test_score_stream_resumes_after_stop(spark, sf0001, scratch):
+    model = jobs.ensure_trained_model(spark, sf0001)
+    landing = os.path.join(scratch, "score-topic")
+    hidden = _staged(os.path.join(sf0001, "json_messages.parquet"), landing, 4, "arrived_at", 2)
+    args = (os.path.join(scratch, "pred"), os.path.join(scratch, "ck"), os.path.join(scratch, "skipped"))
+    jobs.score_stream(spark, landing, model, *args, max_files_per_trigger=1)
+    _reveal(hidden)
+    out = jobs.score_stream(spark, landing, model, *args, max_files_per_trigger=1)
+    from daycast.operators.features import usable_features
+    from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_KEY
+
+    keys = usable_features(topics.log_features_future(spark, sf0001), FEATURE_COLUMNS)
+    assert_same_bag(_rows(out.select(*PREDICTION_KEY)), _rows(keys.select(*PREDICTION_KEY).distinct()))
