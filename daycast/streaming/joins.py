@@ -46,7 +46,7 @@ def stream_feature_rows(
         join_day = F.date_sub(F.col("date"), days)
         cols = [F.col("station").alias(f"{prefix or ''}station"), join_day.alias("join_day")]
         if prefix is None:
-            cols += [F.col("date"), F.col("degrees"), F.col("raining"), *calendar_parts(F.col("date"))]
+            cols += [F.col("date"), F.col("degrees"), F.col("raining")]
         else:
             cols += [F.col("degrees").alias(f"{prefix}degrees"), F.col("raining").alias(f"{prefix}raining")]
         out = base.select(*cols)
@@ -69,4 +69,6 @@ def stream_feature_rows(
         return cond
 
     joined = r.join(a, on("", "prev1_"), "inner").join(b, on("", "prev2_"), "inner")
-    return joined.select(*FEATURE_ROW_COLUMNS)
+    # Calendar parts are derived after the joins, so join state holds only
+    # the report itself.
+    return joined.select("*", *calendar_parts(F.col("date"))).select(*FEATURE_ROW_COLUMNS)
