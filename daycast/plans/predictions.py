@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daycast.functions.calendar import day_of
+from daycast.functions.validation import first_failure
 from daycast.operators import features as feat
 from daycast.operators.features import usable_features
 from daycast.operators.keyed import PREDICTION_PRECEDENCE
@@ -271,3 +272,28 @@ FROM prediction_writes
 GROUP BY batch_id
 HAVING count(DISTINCT written_at) >= 2
 """
+
+
+def unscorable_feature_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, future-direction feature rows on the JSON topic that cannot be scored, and why.
+
+    A row cannot be scored when one of the seven features is null or NaN; the
+    reason is the first such feature in model order. The scoring stream skips
+    these rows; this report says how many there are and which reading is
+    missing, month by month.
+    """
+    reports = keyed_json_reports(spark, folder, "unscorable_feature_report")
+    rows = feat.feature_rows(reports, "future")
+    checks = []
+    for c in FEATURE_COLUMNS:
+        bad = F.col(c).isNull()
+        if c.endswith("degrees"):
+            bad = bad | F.isnan(F.col(c))
+        checks.append((c, ~bad))
+    reason = first_failure(checks)
+    counted = rows.select("year", "month", reason.alias("reason"))
+    return counted.groupBy("year", "month").agg(
+        F.count("*").alias("feature_rows"),
+        F.count("reason").alias("unscorable_rows"),
+        *[F.count(F.when(F.col("reason") == c, 1)).alias(f"missing_{c}") for c in FEATURE_COLUMNS[3:]],
+    )

@@ -230,3 +230,24 @@ def test_canonical_history_features(spark, folder):
     got = [tuple(r) for r in history.canonical_history_features(spark, folder).collect()]
     assert len(got) == len(want)
     assert {g[:2] for g in got} == {w[:2] for w in want}
+
+
+def test_unscorable_feature_report(spark, folder):
+    by_key = defaultdict(list)
+    for m in _decoded(folder):
+        if m["station"] is not None and m["date"] is not None:
+            by_key[(m["station"], m["date"])].append(m)
+    per = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for (s, d), rs in by_key.items():
+        for _ in rs:
+            for a in by_key.get((s, d + DAY), []):
+                for b in by_key.get((s, d + 2 * DAY), []):
+                    v = per[(d.year, d.month)]
+                    v[0] += 1
+                    checks = [not _finite(a["degrees"]), a["raining"] is None,
+                              not _finite(b["degrees"]), b["raining"] is None]
+                    if any(checks):
+                        v[1] += 1
+                        v[2 + checks.index(True)] += 1
+    want = [(y, m, *v) for (y, m), v in per.items()]
+    assert_same_bag([tuple(r) for r in predictions.unscorable_feature_report(spark, folder).collect()], want)
