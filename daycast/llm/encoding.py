@@ -8,6 +8,7 @@ words of a corpus have been seen before, which saves most of the merging.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
 
@@ -21,42 +22,59 @@ _WIDE_SPACE = re.compile(r"\s\s")
 _LONG_WORD = 64
 
 
+#: Between a word and the mark that follows it, and between a line's last mark and the next word.
+_JOINT = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?])|(?<=[.,;:!?]\n)(?=[^\W\d_])")
+
+
 class Encoder:
     """Encodes texts to the bytes of their ids.
 
-    ``remember`` bounds how many words are kept; rarer words are encoded anew.
+    ``remember`` bounds how many words are kept, apart from as many of their parts:
+    words without the marks around them. Rarer words are encoded anew.
     """
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 800_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._remember = remember
         self._known: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, 4 bytes each; an empty text has none."""
-        known, cut = self._known, [_words(text) for text in texts]
-        fresh = set(filterfalse(known.__contains__, chain.from_iterable(cut)))
-        if fresh:
-            fresh = list(fresh)
-            known.update(zip(fresh, self._encode_words(fresh), strict=True))
-        out = [b"".join(map(known.__getitem__, words)) for words in cut]
-        if fresh and len(known) > self._remember:
-            for word in fresh:
-                del known[word]
-        else:
-            for word in fresh:
-                if len(word) > _LONG_WORD:
-                    del known[word]
+        known, parts = self._known, self._parts
+        cut = [_words(text) for text in texts]
+        found = [list(map(known.get, words)) for words in cut]
+        fresh = {word for words, ids in zip(cut, found, strict=True) if None in ids for word, x in zip(words, ids, strict=True) if x is None}
+        pieces = {word: _parts(word) for word in fresh}
+        new = set(filterfalse(parts.__contains__, chain.from_iterable(pieces.values())))
+        parts.update(self._encode_parts(list(new)))
+        late = {word: b"".join([parts[x] for x in own]) for word, own in pieces.items()}
+        out = [
+            b"".join([late[word] if x is None else x for word, x in zip(words, ids, strict=True)] if None in ids else ids)
+            for words, ids in zip(cut, found, strict=True)
+        ]
+        if len(known) < self._remember:
+            known.update((word, ids) for word, ids in late.items() if len(word) <= _LONG_WORD)
+        full = len(parts) > self._remember
+        for part in new:
+            if full or len(part) > _LONG_WORD:
+                del parts[part]
         return out
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(
-            [w[1:] if w[0] == "\t" else f" {w}" for w in words], add_special_tokens=False
-        )
-        ids = [x.ids for x in found]
+    def _encode_parts(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        texts = [x[1:] if x[0] == "\t" else f" {x}" for x in parts]
+        ids = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         flat = np.fromiter(chain.from_iterable(ids), ID).tobytes()
-        ends = np.cumsum([len(x) for x in ids]) * ID.itemsize
-        return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        ends = (np.cumsum([len(x) for x in ids], dtype=int) * ID.itemsize).tolist()
+        return ((x, flat[a:b]) for x, a, b in zip(parts, [0, *ends], ends, strict=False))
+
+
+def _parts(word: str) -> list[str]:
+    """The word without its marks, the marks, and what follows on the next line, each but the first after a tab."""
+    if word.isalpha():
+        return [word]
+    first, *rest = _JOINT.split(word)
+    return [first, *("\t" + part for part in rest)]
 
 
 def _words(text: str) -> list[str]:

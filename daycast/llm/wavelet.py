@@ -18,6 +18,11 @@ _MAGIC = b"WVMX1\n"
 _BLOCK = 64  # bytes of a plane between two sums of its ones
 
 
+def _word(bits: int) -> type:
+    """The narrowest type that holds so many bits, as less memory is moved."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class _Plane:
     """Bits with the number of ones before each block."""
 
@@ -60,8 +65,9 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        rest, planes = ids, []
-        for level in reversed(range(int(ids.max(initial=1)).bit_length())):
+        levels, planes = int(ids.max(initial=1)).bit_length(), []
+        rest = ids.astype(_word(levels))
+        for level in reversed(range(levels)):
             bits = (rest >> level) & 1 == 1
             planes.append(_Plane(np.packbits(bits, bitorder="little"), len(ids)))
             rest = np.concatenate([rest[~bits], rest[bits]])
@@ -109,12 +115,12 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, rebuilt from the lowest plane up."""
-        out = np.zeros(self._length, np.uint32)
+        out = np.zeros(self._length, _word(len(self._planes)))
         for level, plane in enumerate(reversed(self._planes)):
             bits = np.unpackbits(plane.packed, count=self._length, bitorder="little").view(bool)
             before = np.empty_like(out)
             before[~bits] = out[: plane.zeros]
-            before[bits] = out[plane.zeros :] | np.uint32(1 << level)
+            before[bits] = out[plane.zeros :] | out.dtype.type(1 << level)
             out = before
         return out
 
