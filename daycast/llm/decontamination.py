@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from daycast.workspace import materialize, run_folder
 
 _SHINGLE = 5
-#: Bits of the filter that passes over shingles of no item; its size is the same for any benchmark.
+#: Bits of a filter that passes over what cannot match; its size is the same for any input.
 _FILTER_BITS = 1 << 22
 _WINDOW = ["row", "start", "size"]
 
@@ -39,20 +39,30 @@ def _shingles(texts: DataFrame) -> DataFrame:
     return texts.select(*rest, _once(F.transform(F.sequence(F.lit(0), last), at)).alias("shingles"))
 
 
-def _probes(shingle: Column) -> tuple[Column, Column]:
-    """Two bits of the filter that stand for a shingle."""
-    low, high = shingle, F.shiftrightunsigned(shingle, 32)
+def _probes(value: Column) -> tuple[Column, Column]:
+    """Two bits of a filter that stand for a hash."""
+    low, high = value, F.shiftrightunsigned(value, 32)
     return low.bitwiseAND(F.lit(_FILTER_BITS - 1)), high.bitwiseAND(F.lit(_FILTER_BITS - 1))
 
 
-def _filter(parts: DataFrame) -> DataFrame:
-    """One row with the filter as an array of longs, set at the probes of every item shingle."""
-    bits = parts.select(F.explode(F.array(*_probes(F.col("shingle")))).alias("bit")).select(
+def _filter(hashes: DataFrame, path: str) -> Column:
+    """An array of longs with the bits of all ``hashes`` set, as a scalar written to ``path``."""
+    bits = hashes.toDF("hash").select(F.explode(F.array(*_probes(F.col("hash")))).alias("bit")).select(
         F.shiftright("bit", 6).alias("id"), F.expr("shiftleft(1L, CAST(bit & 63 AS INT))").alias("own")
     )
-    longs = parts.sparkSession.range(_FILTER_BITS // 64).join(bits.groupBy("id").agg(F.bit_or("own").alias("own")), "id", "left")
+    every = hashes.sparkSession.range(_FILTER_BITS // 64)
+    longs = every.join(bits.groupBy("id").agg(F.bit_or("own").alias("own")), "id", "left")
     in_order = F.array_sort(F.collect_list(F.struct("id", F.coalesce("own", F.lit(0)).cast("long").alias("own"))))
-    return longs.agg(in_order.alias("longs")).select(F.col("longs.own").alias("longs"))
+    return materialize(longs.agg(in_order.alias("longs")).select("longs.own"), path).scalar()
+
+
+def _passes(known: Column, value: str) -> Column:
+    """False only for hashes that the filter was not made from, and for nearly all of those."""
+    tests = (
+        F.getbit(F.get(known, F.shiftright(bit, 6).cast("int")), bit.bitwiseAND(F.lit(63)).cast("int")) == 1
+        for bit in _probes(F.col(value))
+    )
+    return reduce(Column.__and__, tests)
 
 
 def _fingerprint(shingle: str) -> list[Column]:
@@ -108,23 +118,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     # A row is told by its id and text; of equal rows one is enough.
     text_hash = F.xxhash64("text")
     named = docs.select(F.concat_ws(":", "doc_id", text_hash).alias("row"), "doc_id", text_hash.alias("text_hash"), "text")
-    known = materialize(_filter(parts.select("shingle")), f"{folder}/filter").scalar()
-    hits = _shingles(named.select("row", "text")).select(
-        "row", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle")
+    known = _filter(parts.select("shingle"), f"{folder}/shingle_filter")
+    hits = _shingles(named.select("row", "text_hash", "text")).select(
+        "row", "text_hash", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle")
     )
-    for bit in _probes(F.col("shingle")):
-        own = F.get(known, F.shiftright(bit, 6).cast("int"))
-        hits = hits.where(F.getbit(own, bit.bitwiseAND(F.lit(63)).cast("int")) == 1)
-    hits = materialize(hits, f"{folder}/hits")
+    hits = materialize(hits.where(_passes(known, "shingle")), f"{folder}/hits")
 
     start = F.least(F.greatest(F.col("at") - F.col("offset"), F.lit(0)), F.col("length") - F.col("size"))
     windows = hits.join(parts, "shingle").where(F.col("length") >= F.col("size"))
-    windows = materialize(windows.select("row", start.alias("start"), "size").distinct(), f"{folder}/windows")
-    texts = named.join(windows.select("row").distinct(), "row", "left_semi")
+    windows = windows.select("row", "text_hash", start.alias("start"), "size").distinct()
+    windows = materialize(windows, f"{folder}/windows")
+    # Only texts with windows should reach the join's shuffle, at any size of either side.
+    held = _filter(windows.select("text_hash"), f"{folder}/text_filter")
+    texts = named.where(_passes(held, "text_hash")).join(windows.select("row").distinct(), "row", "left_semi")
     texts = materialize(_shingles(texts).dropDuplicates(["row"]), f"{folder}/texts")
 
     window = F.slice("shingles", F.col("start") + 1, F.col("size"))
-    laid = windows.join(texts.select("row", "shingles"), "row").select(*_WINDOW, F.explode(window).alias("shingle"))
+    laid = windows.drop("text_hash").join(texts.select("row", "shingles"), "row").select(*_WINDOW, F.explode(window).alias("shingle"))
     laid = laid.groupBy(*_WINDOW).agg(F.count("*").alias("n"), *_fingerprint("shingle"))
     laid = laid.select(*_WINDOW, _majority().alias("fingerprint"))
     marked = parts.groupBy("item", "size").agg(F.count("*").alias("n"), *_fingerprint("shingle"))

@@ -44,22 +44,22 @@ class Encoder:
         known, parts = self._known, self._parts
         cut = [_words(text) for text in texts]
         found = [list(map(known.get, words)) for words in cut]
-        fresh = {word for words, ids in zip(cut, found, strict=True) if None in ids for word, x in zip(words, ids, strict=True) if x is None}
+        gaps = [[k for k, x in enumerate(ids) if x is None] for ids in found]
+        fresh = {words[k] for words, own in zip(cut, gaps, strict=True) for k in own}
         pieces = {word: _parts(word) for word in fresh}
         new = set(filterfalse(parts.__contains__, chain.from_iterable(pieces.values())))
         parts.update(self._encode_parts(list(new)))
         late = {word: b"".join([parts[x] for x in own]) for word, own in pieces.items()}
-        out = [
-            b"".join([late[word] if x is None else x for word, x in zip(words, ids, strict=True)] if None in ids else ids)
-            for words, ids in zip(cut, found, strict=True)
-        ]
+        for words, ids, own in zip(cut, found, gaps, strict=True):
+            for k in own:
+                ids[k] = late[words[k]]
         if len(known) < self._remember:
             known.update((word, ids) for word, ids in late.items() if len(word) <= _LONG_WORD)
         full = len(parts) > self._remember
         for part in new:
             if full or len(part) > _LONG_WORD:
                 del parts[part]
-        return out
+        return [b"".join(ids) for ids in found]
 
     def _encode_parts(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
         texts = [x[1:] if x[0] == "\t" else f" {x}" for x in parts]

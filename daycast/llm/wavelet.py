@@ -20,7 +20,7 @@ _BLOCK = 64  # bytes of a plane between two sums of its ones
 
 def _word(bits: int) -> type:
     """The narrowest type that holds so many bits, as less memory is moved."""
-    return np.uint16 if bits <= 16 else np.uint32
+    return np.uint8 if bits <= 8 else np.uint16 if bits <= 16 else np.uint32
 
 
 class _Plane:
@@ -66,8 +66,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         levels, planes = int(ids.max(initial=1)).bit_length(), []
-        rest = ids.astype(_word(levels))
+        rest = ids
         for level in reversed(range(levels)):
+            rest = rest.astype(_word(level + 1), copy=False)
             bits = (rest >> level) & 1 == 1
             planes.append(_Plane(np.packbits(bits, bitorder="little"), len(ids)))
             rest = np.concatenate([rest[~bits], rest[bits]])
@@ -115,9 +116,10 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, rebuilt from the lowest plane up."""
-        out = np.zeros(self._length, _word(len(self._planes)))
+        out = np.zeros(self._length, np.uint8)
         for level, plane in enumerate(reversed(self._planes)):
             bits = np.unpackbits(plane.packed, count=self._length, bitorder="little").view(bool)
+            out = out.astype(_word(level + 1), copy=False)
             before = np.empty_like(out)
             before[~bits] = out[: plane.zeros]
             before[bits] = out[plane.zeros :] | out.dtype.type(1 << level)
