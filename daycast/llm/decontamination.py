@@ -178,6 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The ``docs`` that hold no benchmark item, with their columns as they are."""
-    held = leaks.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(held, same, "left_anti")
+    held = leaks.select("doc_id", "text_hash").distinct().alias("held")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("held.doc_id"))
+    same &= F.xxhash64("docs.text") == F.col("held.text_hash")
+    return docs.alias("docs").join(held, same, "left_anti")

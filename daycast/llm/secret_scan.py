@@ -63,7 +63,7 @@ def _allows(clauses: list[Clause], held: str) -> Column:
     return out
 
 
-def _spans(text: str, number: int, rule: Rule) -> Column:
+def _spans(text: Column, number: int, rule: Rule) -> Column:
     """Matches from left to right as code-point spans, those that are long enough.
 
     ``\\G`` ties each match to the end of the last one with the text between in a group
@@ -98,19 +98,18 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     queries = [required_trigrams(rule.pattern) for rule in rules]
     trigrams = sorted({t for clauses in queries for clause in clauses for needed in clause for t in needed})
     tried = [number for number, clauses in enumerate(queries) if clauses]
-    index = trigram_index(docs, trigrams) if trigrams else None
-    found = docs.drop("secrets").withColumn("_try", F.array().cast("array<int>"))
-    if index is not None:
-        held = index.groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
+    texts, may_match = docs.alias("texts"), {}
+    if tried:
+        held = trigram_index(docs, trigrams).groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
         numbers = F.array(*(F.when(_allows(queries[n], "held"), F.lit(n)) for n in tried))
-        candidates = held.select(F.col("doc_id").alias("_id"), F.array_compact(numbers).alias("_try"))
-        candidates = materialize(candidates.where(F.size("_try") > 0), f"{run_folder(docs.sparkSession, 'secrets')}/candidates")
-        found = docs.drop("secrets").join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        candidates = held.select("doc_id", F.array_compact(numbers).alias("rules")).where(F.size("rules") > 0)
+        candidates = materialize(candidates, f"{run_folder(docs.sparkSession, 'secrets')}/candidates").alias("candidates")
+        same = F.col("texts.doc_id").eqNullSafe(F.col("candidates.doc_id"))
+        texts = texts.join(candidates, same, "left")
+        may_match = {n: F.array_contains("candidates.rules", n) for n in tried}
+    text = F.col("texts.text")
     spans = [
-        F.when(
-            F.array_contains("_try", number) if number in tried else F.col("text").rlike(_long_enough(rule)),
-            _spans("text", number, rule),
-        )
+        F.when(may_match.get(number, text.rlike(_long_enough(rule))), _spans(text, number, rule))
         for number, rule in enumerate(rules)
     ]
     none = F.array().cast(_SPANS)
@@ -119,7 +118,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     secrets = F.transform(
         ordered, lambda x: F.struct(F.get(kinds, x["rule"]).alias("kind"), x["start"], x["end"])
     )
-    return found.withColumn("secrets", secrets).drop("_try", "_id")
+    rest = [F.col(f"texts.`{name}`") for name in docs.columns if name != "secrets"]
+    return texts.select(*rest, secrets.alias("secrets"))
 
 
 def _long_enough(rule: Rule) -> str:
