@@ -21,6 +21,8 @@ from daycast.llm.shingles import shingle_hashes
 from daycast.workspace import materialize, run_folder
 
 _SHINGLE = 5
+#: Up to so many pairs, comparing sets one by one is quicker than setting up arrays.
+_FEW_PAIRS = 64
 
 
 def choose_bands(similarity: float, recall: float, most: int = 64) -> tuple[int, int]:
@@ -97,6 +99,15 @@ def _banded(bands: int, rows: int):
 
 def _similar(own: Rows, other: Rows, least: float) -> Links:
     """Links between paragraphs whose shingle sets have a Jaccard similarity of at least ``least``."""
+    if len(own["node"]) * len(other["node"]) <= _FEW_PAIRS:
+        sides = [[set(np.frombuffer(x, "<u4").tolist()) for x in rows["shingles"]] for rows in (own, other)]
+        close = [
+            (a, b)
+            for a, x in zip(own["node"], sides[0], strict=True)
+            for b, y in zip(other["node"], sides[1], strict=True)
+            if a != b and len(x & y) >= least * len(x | y)
+        ]
+        return np.array([a for a, _ in close], np.int64), np.array([b for _, b in close], np.int64)
     here, there = ([np.unique(np.frombuffer(x, "<u4")) for x in rows["shingles"]] for rows in (own, other))
     places = np.unique(np.concatenate(here + there), return_inverse=True)[1]
     sizes = [np.array([len(x) for x in side]) for side in (here, there)]
