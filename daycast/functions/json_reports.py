@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARSE_SCHEMA = (
-    "station VARIANT, date VARIANT, degrees VARIANT, raining VARIANT, _malformed STRING"
+    "array<struct<station VARIANT, date VARIANT, degrees VARIANT, raining VARIANT, _end INT>>"
 )
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowNonNumericNumbers": "true",
-    "columnNameOfCorruptRecord": "_malformed",
+    "allowSingleQuotes": "false",
 }
 
 # Variant type names (as schema_of_variant prints them) that count as JSON integers.
@@ -53,20 +53,23 @@ def _is_number(kind: Column) -> Column:
 
 
 def parse_json_value(value: Column) -> Column:
-    """Parse message bytes into a struct of VARIANT fields plus a malformed marker."""
+    """Parse message bytes into a struct of VARIANT fields; null unless they are one JSON object.
+
+    The parser stops after the first value and ignores what follows it. So the text is
+    read as the first element of an array that a marker closes: with anything but one
+    value in the text, the marker is not the second element.
+    """
     text = value.cast("string")
-    return F.from_json(F.when(F.is_valid_utf8(text), text), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    closed = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(',{"_end":1}]'))
+    parsed = F.from_json(closed, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    whole = lambda x: F.when((F.size(x) == 2) & (F.get(x, F.lit(1))["_end"] == 1), F.get(x, F.lit(0)))
+    return F.get(F.transform(F.array(parsed), whole), F.lit(0))
 
 
 def json_is_object(value: Column, parsed: Column | None = None) -> Column:
     """True when the bytes are valid UTF-8 holding one well-formed JSON object."""
-    text = value.cast("string")
     parsed = parse_json_value(value) if parsed is None else parsed
-    return (
-        F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & F.ltrim(text).startswith("{")
-        & parsed["_malformed"].isNull()
-    ).alias("is_object")
+    return parsed.isNotNull().alias("is_object")
 
 
 def report_fields(parsed: Column) -> Column:

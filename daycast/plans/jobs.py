@@ -62,7 +62,6 @@ def topic_feature_stream(spark: SparkSession, topic_path: str, direction: str =
     """Feature rows from the JSON topic at ``topic_path``, as a stream."""
     messages = io.table_stream(
         spark, topic_path, ENVELOPE_SCHEMA, max_files_per_trigger,
-        spread=io.default_state_partitions(spark),
     )
     return stream_feature_rows(decode_json_messages(messages), direction, lateness_days)
 
@@ -100,11 +99,9 @@ def train_rain_model(spark: SparkSession, folder: str) -> DataFrame:
 def ensure_trained_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The model the training job saved for ``folder``; train it first when absent."""
     path = model_path_for(spark, folder)
-    try:
-        return ml.load_model(path)
-    except Exception:
+    if not io.is_directory(spark, path):
         train_rain_model(spark, folder).collect()
-        return ml.load_model(path)
+    return ml.load_model(path)
 
 
 SKIPPED_SCHEMA = T.StructType(

@@ -15,7 +15,7 @@ from daycast.functions.json_reports import encode_json_report
 from daycast.functions.proto_reports import encode_proto_report
 from daycast.functions.validation import is_publishable
 from daycast.sources import tables
-from daycast.workspace import run_folder
+from daycast.workspace import materialize, run_folder
 
 JSON_TOPIC = "reports-json"
 PROTO_TOPIC = "reports-pb"
@@ -109,17 +109,23 @@ def split_publishable(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reports.where(ok), reports.where(~ok)
 
 
+def set_aside(invalid: DataFrame, rows_path: str, count_path: str) -> None:
+    """Write the rows that cannot be published to one folder and their number to another."""
+    rows = materialize(invalid, rows_path)
+    rows.agg(F.count("*").alias("rejected_rows")).write.mode("overwrite").parquet(count_path)
+
+
 def publish_report_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every valid archive report to the JSON and protobuf topics in one write.
 
-    Invalid rows are written aside to ``rejected``; the messages go to
+    Invalid rows are written aside to ``rejected`` and counted in ``rejected_counts``; the messages go to
     ``topics``, partitioned by topic. The result is read back from the written
     topics.
     """
     out = run_folder(spark, "publish_report_topics")
     archive = tables.report_archive(spark, folder)
     valid, invalid = split_publishable(archive)
-    invalid.write.parquet(f"{out}/rejected")
+    set_aside(invalid, f"{out}/rejected", f"{out}/rejected_counts")
     topic_messages(valid).write.partitionBy("topic").parquet(f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select(*MESSAGE_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from daycast.operators.keyed import MESSAGE_PRECEDENCE
 from daycast.plans.inputs import decode_json_messages, decode_proto_messages
-from daycast.plans.publish import MESSAGE_COLUMNS, split_publishable, topic_messages
+from daycast.plans.publish import MESSAGE_COLUMNS, set_aside, split_publishable, topic_messages
 from daycast.sources import tables
 from daycast.sources.keyed_table import KeyedTable
 from daycast.sources.schemas import (
@@ -41,10 +41,8 @@ DECODED_SCHEMA = T.StructType(
 
 
 def _topic(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A topic as a stream, spread over the cluster's cores for decoding."""
-    return io.table_stream(
-        spark, path, ENVELOPE_SCHEMA, max_files, spread=io.default_state_partitions(spark)
-    )
+    """A topic as a stream of messages."""
+    return io.table_stream(spark, path, ENVELOPE_SCHEMA, max_files)
 
 
 def _drain_to_parquet(spark: SparkSession, stream: DataFrame, run: str, schema: T.StructType,
@@ -380,7 +378,7 @@ def publish_stream(spark: SparkSession, archive_path: str, run: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = split_publishable(batch)
-        invalid.write.mode("overwrite").parquet(io.batch_folder(f"{run}/rejected", batch_id))
+        set_aside(invalid, io.batch_folder(f"{run}/rejected", batch_id), io.batch_folder(f"{run}/rejected_counts", batch_id))
         topic_messages(valid).write.mode("overwrite").partitionBy("topic").parquet(
             io.batch_folder(f"{run}/topics", batch_id)
         )

@@ -19,7 +19,6 @@ after a fixed time, as a long-running job would be stopped.
 from __future__ import annotations
 
 import contextlib
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +30,9 @@ from daycast.sources.keyed_table import KeyedTable
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of the cluster's file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.getFileStatus(hpath).isDirectory())
-    except Exception:
-        return os.path.isdir(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def table_stream(
@@ -45,25 +40,19 @@ def table_stream(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
-    spread: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet file or folder at ``path`` (earliest first, by file time).
 
     The file source watches folders; a single file is watched through its
-    folder with a file-name filter. ``spread`` spreads each micro-batch
-    round-robin over that many partitions before CPU-heavy work such as
-    message decoding: a micro-batch of a few large files (or, with Kafka, of a
-    topic with few partitions) would otherwise be decoded by a few tasks.
+    folder with a file-name filter.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
-        stream = reader.load(path)
-    else:
-        folder, _, name = path.rstrip("/").rpartition("/")
-        stream = reader.option("pathGlobFilter", name).load(folder or ".")
-    return stream.repartition(spread) if spread else stream
+        return reader.load(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).load(folder or ".")
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -110,12 +99,9 @@ def stateful_settings(
                 spark.conf.set(k, v)
 
 
-def default_state_partitions(spark: SparkSession) -> int | None:
-    """The cluster's parallelism, a fair size for state partitions of a new query."""
-    try:
-        return max(1, int(spark.sparkContext.defaultParallelism))
-    except Exception:
-        return None
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions of a new query: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_until_drained(

@@ -17,13 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def storage_root(spark: SparkSession) -> str:
     """Return the shared folder for job output, as the session names it."""
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder itself: below it, Spark makes a folder per application, where
+    # another application would not find a saved model.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and _is_local(spark):
         # A single-machine session has no shared storage to name; a fresh
         # folder on this machine is what every task sees.

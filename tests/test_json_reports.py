@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from daycast.functions.json_reports import decode_json_report, encode_json_report
+from daycast.functions.json_reports import decode_json_report, encode_json_report, json_is_object
 from daycast.plans import topics
 from tests.helpers import assert_same_bag
 
@@ -108,3 +108,13 @@ def test_export_round_trip(spark):
     back = [tuple(r) for r in encoded.select(decode_json_report(F.col("value")).alias("r")).select("r.*").collect()]
     assert_same_bag(back, rows)
     assert b'"degrees":NaN' in encoded.collect()[1]["value"]
+
+
+def test_only_one_whole_json_object_is_a_report(spark):
+    good = b'{"date":"2020-01-02","station":"A","degrees":1.5,"raining":1}'
+    bad = [b"{'station':'A'}", good + b" xyz", good + good, good + b"," + good, b"[" + good + b"]", b"5", b"null", b"", good[:-1]]
+    values = [*bad, good, b"\n\t " + good + b" \n"]
+    frame = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, value binary")
+    rows = frame.select("k", json_is_object(F.col("value")).alias("whole"), decode_json_report(F.col("value")).alias("r"))
+    got = {r.k: (r.whole, r.r.station) for r in rows.collect()}
+    assert got == {k: (k >= len(bad), "A" if k >= len(bad) else None) for k in range(len(values))}
