@@ -33,7 +33,7 @@ class Encoder:
     words without the marks around them. Rarer words are encoded anew.
     """
 
-    def __init__(self, path: str, remember: int = 800_000):
+    def __init__(self, path: str, remember: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._remember = remember
         self._known: dict[str, bytes] = {}
