@@ -32,6 +32,7 @@ from daycast.sources.schemas import (
     ENVELOPE_SCHEMA,
     FEATURE_COLUMNS,
     FEATURE_ROW_COLUMNS,
+    FEATURE_ROW_SCHEMA,
     PREDICTION_COLUMNS,
     PREDICTION_KEY,
 )
@@ -39,23 +40,6 @@ from daycast.streaming import io
 from daycast.streaming.joins import stream_feature_rows
 from daycast.workspace import run_folder
 
-FEATURE_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("degrees", T.DoubleType()),
-        T.StructField("raining", T.IntegerType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("day", T.IntegerType()),
-        T.StructField("prev1_degrees", T.DoubleType()),
-        T.StructField("prev1_raining", T.IntegerType()),
-        T.StructField("prev2_degrees", T.DoubleType()),
-        T.StructField("prev2_raining", T.IntegerType()),
-    ]
-)
-
-
 def topic_feature_stream(spark: SparkSession, topic_path: str, direction: str = "future",
                          lateness_days: int | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,20 +63,22 @@ def collect_features(spark: SparkSession, topic_path: str, out: str, checkpoint:
     return io.read_parquet_sink(spark, out, FEATURE_ROW_SCHEMA).select(*FEATURE_ROW_COLUMNS)
 
 
-def collect_training_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The training job's streaming half over the JSON topic in ``folder``."""
-    run = run_folder(spark, "collect_training_features")
-    return collect_features(
-        spark, tables.table_path(folder, tables.JSON_TOPIC), f"{run}/features", f"{run}/checkpoint"
-    )
+def collect_training_features(spark: SparkSession, folder: str, run: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """The training job's streaming half over the JSON topic in ``folder``.
 
+    ``run`` is the folder of an earlier run to go on with; ``max_files`` limits the input
+    files of a micro-batch. The two jobs below take them too.
+    """
+    run = run or run_folder(spark, "collect_training_features")
+    topic = tables.table_path(folder, tables.JSON_TOPIC)
+    return collect_features(spark, topic, f"{run}/features", f"{run}/checkpoint", max_files)
 
-def train_rain_model(spark: SparkSession, folder: str) -> DataFrame:
+
+def train_rain_model(spark: SparkSession, folder: str, run: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
     """Collect feature rows from the topic, train and save the rain tree, report accuracy."""
-    run = run_folder(spark, "train_rain_model")
-    rows = collect_features(
-        spark, tables.table_path(folder, tables.JSON_TOPIC), f"{run}/features", f"{run}/checkpoint"
-    )
+    rows = collect_training_features(spark, folder, run or run_folder(spark, "train_rain_model"), max_files)
     return train_on_rows(future_training_rows(rows), model_path_for(spark, folder))
 
 
@@ -118,8 +104,11 @@ def score_stream(
     skipped_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Score the topic's feature stream and upsert predictions into the keyed table."""
-    table = prediction_keyed_table(table_path).create(spark)
+    """Score the topic's feature stream and upsert predictions into the keyed table.
+
+    The later write of a key wins, also when a new checkpoint numbers its micro-batches anew.
+    """
+    table = prediction_keyed_table(table_path, ["written_at", "batch_id"]).create(spark)
     stream = topic_feature_stream(spark, topic_path, "future", None, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +120,7 @@ def score_stream(
             scored = ml.score(model, usable).select(
                 *PREDICTION_KEY,
                 F.lit(batch_id).cast("long").alias("batch_id"),
-                F.lit(None).cast("timestamp").alias("written_at"),
+                F.current_timestamp().alias("written_at"),
                 "prediction",
             )
             table.merge(scored)
@@ -152,10 +141,11 @@ def score_stream(
     return table.read(spark).select(*PREDICTION_COLUMNS)
 
 
-def predict_rain_stream(spark: SparkSession, folder: str) -> DataFrame:
+def predict_rain_stream(spark: SparkSession, folder: str, run: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """The scoring job over the JSON topic in ``folder``; returns the keyed table."""
     model = ensure_trained_model(spark, folder)
-    run = run_folder(spark, "predict_rain_stream")
+    run = run or run_folder(spark, "predict_rain_stream")
     return score_stream(
         spark,
         tables.table_path(folder, tables.JSON_TOPIC),
@@ -163,6 +153,7 @@ def predict_rain_stream(spark: SparkSession, folder: str) -> DataFrame:
         f"{run}/predictions",
         f"{run}/checkpoint",
         f"{run}/skipped",
+        max_files,
     )
 
 

@@ -8,6 +8,8 @@ to date by merging each write batch into a :class:`KeyedTable`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,8 @@ from daycast.operators.keyed import PREDICTION_PRECEDENCE
 from daycast.plans.inputs import keyed_json_reports, latest_json_reports, prediction_table
 from daycast.sources import tables
 from daycast.sources.keyed_table import KeyedTable
-from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_COLUMNS, PREDICTION_KEY
+from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_COLUMNS, PREDICTION_KEY, PREDICTION_WRITES_SCHEMA
+from daycast.streaming import io
 from daycast.workspace import run_folder
 
 PREDICTION_TABLE_SCHEMA = T.StructType(
@@ -36,31 +39,32 @@ PREDICTION_TABLE_SCHEMA = T.StructType(
 )
 
 
-def prediction_keyed_table(path: str) -> KeyedTable:
+def prediction_keyed_table(path: str, precedence: Sequence[str] = PREDICTION_PRECEDENCE) -> KeyedTable:
     """The keyed prediction table at ``path``, partitioned by year and month."""
     return KeyedTable(
         path=path,
         schema=PREDICTION_TABLE_SCHEMA,
         key=PREDICTION_KEY,
-        precedence=PREDICTION_PRECEDENCE,
+        precedence=precedence,
         partition_by=["year", "month"],
     )
 
 
-def keyed_upsert_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the recorded prediction writes to a freshly created keyed table.
+def keyed_upsert_predictions(spark: SparkSession, folder: str, run: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Stream the recorded prediction writes into a keyed table, micro-batch by micro-batch.
 
-    A merge keeps the maximum by (batch id, write time, prediction) per key, so
-    merging the whole log at once gives the same table as merging its batches
-    one by one in any order, and replaying a batch changes nothing. The
-    streaming jobs merge micro-batch by micro-batch through the same table.
+    The table keeps the maximum by (batch id, write time, prediction) per key, so the
+    result does not depend on how writes fall into micro-batches, and replaying one
+    changes nothing. ``run`` is the folder of an earlier run to go on with; ``max_files``
+    limits the input files of a micro-batch.
     """
-    writes = tables.prediction_writes(spark, folder)
-    table = prediction_keyed_table(f"{run_folder(spark, 'keyed_upsert_predictions')}/predictions")
-    table.create(spark)
-    # Merge the whole log as one batch: the merge rule is a maximum, so one
-    # merge of all writes equals merging them batch by batch in any order.
-    table.merge(writes.select(*[f.name for f in PREDICTION_TABLE_SCHEMA.fields]))
+    run = run or run_folder(spark, "keyed_upsert_predictions")
+    table = prediction_keyed_table(f"{run}/predictions").create(spark)
+    writes = io.table_stream(
+        spark, tables.table_path(folder, tables.PREDICTION_WRITES), PREDICTION_WRITES_SCHEMA, max_files
+    )
+    io.run_until_drained(io.keyed_upsert(writes, table, f"{run}/checkpoint", lambda batch, _: batch))
     return table.read(spark).select(*PREDICTION_COLUMNS)
 
 

@@ -5,6 +5,10 @@ checkpoint in its run folder, drains the input with ``availableNow`` and
 returns a batch read of what its sink holds. Restarting a job from the same
 checkpoint continues where it stopped: the Parquet sink's commit log and the
 idempotent keyed merges make the output exactly once.
+
+The ``stream_*`` jobs take ``run``, the folder of an earlier run to go on with (a new
+one by default), and ``max_files``, the most input files a micro-batch reads (all by
+default); neither changes what an exact job returns in the end.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from daycast.sources.keyed_table import KeyedTable
 from daycast.sources.schemas import (
     ARCHIVE_SCHEMA,
     ENVELOPE_SCHEMA,
-    FEATURE_ROW_COLUMNS,
+    FEATURE_ROW_SCHEMA,
     PREDICTION_WRITES_SCHEMA,
 )
 from daycast.streaming import io
@@ -65,62 +69,58 @@ def decode_stream(spark: SparkSession, topic_path: str, run: str, proto: bool =
     return _drain_to_parquet(spark, decoded, run, DECODED_SCHEMA)
 
 
-def stream_decode_reports(spark: SparkSession, folder: str) -> DataFrame:
+def stream_decode_reports(spark: SparkSession, folder: str, run: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     return decode_stream(
-        spark, tables.table_path(folder, tables.JSON_TOPIC), run_folder(spark, "stream_decode_reports")
+        spark, tables.table_path(folder, tables.JSON_TOPIC), run or run_folder(spark, "stream_decode_reports"),
+        max_files=max_files,
     )
 
 
-def stream_proto_decode(spark: SparkSession, folder: str) -> DataFrame:
+def stream_proto_decode(spark: SparkSession, folder: str, run: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     return decode_stream(
         spark,
         tables.table_path(folder, tables.PROTO_TOPIC),
-        run_folder(spark, "stream_proto_decode"),
+        run or run_folder(spark, "stream_proto_decode"),
         proto=True,
+        max_files=max_files,
     )
 
 
 # --- stateful feature joins -------------------------------------------------------
 
-FEATURE_SCHEMA = T.StructType(
-    [
-        T.StructField(c, t)
-        for c, t in zip(
-            FEATURE_ROW_COLUMNS,
-            [T.StringType(), T.DateType(), T.DoubleType(), T.IntegerType()]
-            + [T.IntegerType()] * 3
-            + [T.DoubleType(), T.IntegerType(), T.DoubleType(), T.IntegerType()],
-        )
-    ]
-)
-
 
 def feature_join_stream(spark: SparkSession, topic_path: str, run: str, direction: str,
                         lateness_days: int | None, max_files: int | None = None) -> DataFrame:
     msgs = _topic(spark, topic_path, max_files)
     rows = stream_feature_rows(decode_json_messages(msgs), direction, lateness_days)
-    return _drain_to_parquet(spark, rows, run, FEATURE_SCHEMA, stateful=True)
+    return _drain_to_parquet(spark, rows, run, FEATURE_ROW_SCHEMA, stateful=True)
 
 
-def stream_feature_join_past(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feature_join_past(spark: SparkSession, folder: str, run: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     """Backward feature rows by a stream-stream self-join with unbounded state."""
     return feature_join_stream(
         spark,
         tables.table_path(folder, tables.JSON_TOPIC),
-        run_folder(spark, "stream_feature_join_past"),
+        run or run_folder(spark, "stream_feature_join_past"),
         "past",
         None,
+        max_files=max_files,
     )
 
 
-def stream_feature_join_bounded(spark: SparkSession, folder: str, lateness_days: int = 3) -> DataFrame:
+def stream_feature_join_bounded(spark: SparkSession, folder: str, lateness_days: int = 3,
+                                run: str | None = None, max_files: int | None = None) -> DataFrame:
     """Backward feature rows with a lateness bound: state is evicted, later reports dropped."""
     return feature_join_stream(
         spark,
         tables.table_path(folder, tables.JSON_TOPIC),
-        run_folder(spark, "stream_feature_join_bounded"),
+        run or run_folder(spark, "stream_feature_join_bounded"),
         "past",
         lateness_days,
+        max_files=max_files,
     )
 
 
@@ -146,9 +146,11 @@ def late_drop_stream(spark: SparkSession, topic_path: str, run: str, lateness_da
     return _drain_to_parquet(spark, kept, run, DECODED_SCHEMA, stateful=True)
 
 
-def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_drop(spark: SparkSession, folder: str, run: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
     return late_drop_stream(
-        spark, tables.table_path(folder, tables.JSON_TOPIC), run_folder(spark, "stream_late_drop")
+        spark, tables.table_path(folder, tables.JSON_TOPIC), run or run_folder(spark, "stream_late_drop"),
+        max_files=max_files,
     )
 
 
@@ -193,11 +195,13 @@ def latest_report_stream(spark: SparkSession, topic_path: str, run: str,
     return table.read(spark).select("station", "date", "degrees", "raining")
 
 
-def stream_latest_report_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_report_upsert(spark: SparkSession, folder: str, run: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
     return latest_report_stream(
         spark,
         tables.table_path(folder, tables.JSON_TOPIC),
-        run_folder(spark, "stream_latest_report_upsert"),
+        run or run_folder(spark, "stream_latest_report_upsert"),
+        max_files=max_files,
     )
 
 
@@ -206,47 +210,29 @@ DEDUP_SCHEMA = T.StructType(
         T.StructField("key", T.BinaryType()),
         T.StructField("value", T.BinaryType()),
         T.StructField("neg_offset", T.LongType()),
-        T.StructField("shard", T.IntegerType()),
     ]
 )
-DEDUP_SHARDS = 16
 
 
 def message_dedup_stream(spark: SparkSession, topic_path: str, run: str,
                          max_files: int | None = None) -> DataFrame:
     """One row per distinct (key, value): the copy with the smallest log offset.
 
-    A streaming aggregation keeps the smallest offset per (key, value) in
-    state and emits updated groups; each micro-batch is merged into a keyed
-    table where the smaller offset wins, so the result does not depend on how
-    copies fall into micro-batches.
+    Each micro-batch is merged into a keyed table where the smaller offset wins, so the
+    result does not depend on how copies fall into micro-batches and no state is kept.
     """
-    table = KeyedTable(
-        path=f"{run}/table",
-        schema=DEDUP_SCHEMA,
-        key=["key", "value"],
-        precedence=["neg_offset"],
-        partition_by=["shard"],
-    ).create(spark)
+    table = KeyedTable(f"{run}/table", DEDUP_SCHEMA, ["key", "value"], ["neg_offset"]).create(spark)
     msgs = _topic(spark, topic_path, max_files).where(F.col("value").isNotNull())
-    firsts = msgs.groupBy("key", "value").agg(F.min("log_offset").alias("first_offset"))
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select(
-            "key",
-            "value",
-            (-F.col("first_offset")).alias("neg_offset"),
-            F.pmod(F.xxhash64("key", "value"), F.lit(DEDUP_SHARDS)).cast("int").alias("shard"),
-        )
-
-    writer = io.keyed_upsert(firsts, table, f"{run}/checkpoint", prepare, output_mode="update")
-    io.run_until_drained(writer, spark, io.default_state_partitions(spark))
+    messages = msgs.select("key", "value", (-F.col("log_offset")).alias("neg_offset"))
+    io.run_until_drained(io.keyed_upsert(messages, table, f"{run}/checkpoint", lambda batch, _: batch))
     return table.read(spark).select("key", "value", (-F.col("neg_offset")).alias("first_offset"))
 
 
-def stream_message_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_message_dedup(spark: SparkSession, folder: str, run: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     return message_dedup_stream(
-        spark, tables.table_path(folder, tables.JSON_TOPIC), run_folder(spark, "stream_message_dedup")
+        spark, tables.table_path(folder, tables.JSON_TOPIC), run or run_folder(spark, "stream_message_dedup"),
+        max_files=max_files,
     )
 
 
@@ -305,14 +291,13 @@ def daily_counts_stream(spark: SparkSession, topic_path: str, run: str,
                 F.year("date").alias("report_year"),
             )
             per_station.merge(rows)
-            # Touched days are bounded by the calendar, so they are broadcast;
-            # their years prune the scan of the (date, station) table.
+            # The years of the touched days prune the scan of the (date, station) table.
             touched = rows.select("report_year", "date").distinct()
             years = [r[0] for r in touched.select("report_year").distinct().collect()]
             fresh = (
                 per_station.read(spark)
                 .where(F.col("report_year").isin(years))
-                .join(F.broadcast(touched), ["report_year", "date"], "left_semi")
+                .join(touched, ["report_year", "date"], "left_semi")
                 .groupBy("date")
                 .agg(
                     F.sum("reports").cast("long").alias("reports"),
@@ -341,9 +326,11 @@ def daily_counts_stream(spark: SparkSession, topic_path: str, run: str,
     return daily.read(spark).select("date", "reports", "rainy", "stations")
 
 
-def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, folder: str, run: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     return daily_counts_stream(
-        spark, tables.table_path(folder, tables.JSON_TOPIC), run_folder(spark, "stream_daily_counts")
+        spark, tables.table_path(folder, tables.JSON_TOPIC), run or run_folder(spark, "stream_daily_counts"),
+        max_files=max_files,
     )
 
 
@@ -358,11 +345,13 @@ def rain_alert_stream(spark: SparkSession, writes_path: str, run: str,
     return _drain_to_parquet(spark, alerts, run, PREDICTION_WRITES_SCHEMA)
 
 
-def stream_rain_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rain_alerts(spark: SparkSession, folder: str, run: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     return rain_alert_stream(
         spark,
         tables.table_path(folder, tables.PREDICTION_WRITES),
-        run_folder(spark, "stream_rain_alerts"),
+        run or run_folder(spark, "stream_rain_alerts"),
+        max_files=max_files,
     )
 
 
@@ -392,9 +381,11 @@ def publish_stream(spark: SparkSession, archive_path: str, run: str,
     return spark.read.parquet(f"{run}/topics").select(*MESSAGE_COLUMNS)
 
 
-def stream_publish_topics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_publish_topics(spark: SparkSession, folder: str, run: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     return publish_stream(
-        spark, tables.table_path(folder, tables.ARCHIVE), run_folder(spark, "stream_publish_topics")
+        spark, tables.table_path(folder, tables.ARCHIVE), run or run_folder(spark, "stream_publish_topics"),
+        max_files=max_files,
     )
 
 

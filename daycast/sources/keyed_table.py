@@ -1,20 +1,14 @@
 """A keyed table on Parquet: upsert by primary key, read like any table.
 
-The table stands in for a key-value store such as the one the scoring job
-wrote to. Rows are stored partitioned by a coarse function of the key (for
-predictions, year and month), together with the precedence columns that decide
-which write of a key wins. A merge:
-
-1. takes the partitions the incoming batch touches (a partition filter),
-2. unions their stored rows with the batch,
-3. keeps the greatest row per key by precedence (then by value, so ties are
-   settled the same way whatever the read order), and
-4. rewrites only those partitions with dynamic partition overwrite.
-
-Because the winner is a maximum over stored and incoming rows, merging the
-same batch twice, or an empty batch, leaves the table as it was. The write is
-not atomic across partitions and assumes one writer; a transactional table
-format is the production choice where one is available.
+A merge appends the incoming rows as they are, and a read keeps the greatest row
+per key by precedence (then by value, so ties are settled the same way whatever the
+read order). No stored row is ever rewritten: a merge that stops half-way loses
+nothing that was there, and repeating it changes nothing.
+
+Reads slow down as changes pile up, so call :meth:`KeyedTable.compact` from time to
+time. It writes the current rows as a new version, which counts from the moment its
+success marker exists. Older versions stay, since a job may still read them; remove
+them when no job runs. The table assumes one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,9 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daycast.operators.keyed import latest_per_key
@@ -32,17 +24,17 @@ from daycast.operators.keyed import latest_per_key
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet folder holding one row per ``key``.
+    """A folder of Parquet tables that together hold one row per ``key``.
 
-    ``schema`` lists every stored column: key, precedence, values and the
-    partition columns (which must be functions of the key).
+    ``schema`` lists every stored column: key, precedence, values and the columns that
+    compacted rows are partitioned by (which must be functions of the key).
     """
 
     path: str
     schema: T.StructType
     key: Sequence[str]
     precedence: Sequence[str]
-    partition_by: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     @property
     def values(self) -> list[str]:
@@ -50,57 +42,54 @@ class KeyedTable:
         return [f.name for f in self.schema.fields if f.name not in fixed]
 
     def exists(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        return any(self._versions(spark).values())
 
     def create(self, spark: SparkSession) -> "KeyedTable":
         """Create the empty table if it is absent; an existing table is kept."""
         if not self.exists(spark):
-            empty = spark.createDataFrame([], self.schema)
-            empty.write.mode("ignore").partitionBy(*self.partition_by).parquet(self.path)
+            self._write_version(spark.createDataFrame([], self.schema))
         return self
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored columns of the current row of every key."""
-        cols = [f.name for f in self.schema.fields]
-        return spark.read.schema(self.schema).parquet(self.path).select(*cols)
+        version = self._current(spark)
+        reader = spark.read.schema(self.schema)
+        cols = self.schema.names
+        stored = reader.parquet(f"{version}/rows").select(*cols)
+        stored = stored.unionByName(reader.parquet(f"{version}/changes").select(*cols))
+        # Grouping by the partition columns too lets filters on them reach the scans.
+        keys = [*self.key, *[p for p in self.partition_by if p not in self.key]]
+        return latest_per_key(stored, keys, self.precedence, self.values, keep_precedence=True).select(*cols)
 
     def merge(self, batch: DataFrame) -> None:
-        """Upsert ``batch`` (all stored columns) into the table by key.
-
-        The batch is read twice: first only its partition columns, whose
-        distinct values are bounded by the partition function (calendar years
-        or months, or a fixed shard count), not by the data; they become a
-        plain filter on the partition columns, so the scan of stored rows is
-        pruned to the touched partitions. A caller whose batch is costly to
-        recompute (a streaming micro-batch) persists it around the merge.
-        """
-        spark = batch.sparkSession
-        cols = [f.name for f in self.schema.fields]
-        incoming = batch.select(*cols)
-        touched = [tuple(r) for r in incoming.select(*self.partition_by).distinct().collect()]
-        if not touched:
-            return
-        part = F.struct(*[F.col(c) for c in self.partition_by])
-        wanted = [F.struct(*[F.lit(v) for v in row]) for row in touched]
-        stored = self.read(spark).where(part.isin(*wanted))
-        merged = latest_per_key(
-            stored.unionByName(incoming),
-            [*self.key, *[p for p in self.partition_by if p not in self.key]],
-            self.precedence,
-            self.values,
-            keep_precedence=True,
-        ).select(*cols)
-        # Rebalance on the partition columns: adaptive execution then
-        # writes few, reasonably sized files per table partition, splitting
-        # a large partition over several tasks instead of one.
-        (
-            merged.hint("rebalance", *self.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
-            .parquet(self.path)
-        )
+        """Upsert ``batch`` (all stored columns) into the table by key."""
+        changes = f"{self._current(batch.sparkSession)}/changes"
+        batch.select(*self.schema.names).write.mode("append").parquet(changes)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current rows as a new version, which later reads and merges use."""
+        self._write_version(self.read(spark))
+
+    def _write_version(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        folder = f"{self.path}/v{max(self._versions(spark), default=0) + 1}"
+        spark.createDataFrame([], self.schema).write.parquet(f"{folder}/changes")
+        # Adaptive execution then writes few, reasonably sized files per partition.
+        rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{folder}/rows")
+
+    def _versions(self, spark: SparkSession) -> dict[int, bool]:
+        """The number of every version begun, and whether it was written to its end."""
+        new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = new_path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return {}
+        folders = [status.getPath() for status in fs.listStatus(root)]
+        return {int(f.getName()[1:]): fs.exists(new_path(f, "rows/_SUCCESS")) for f in folders}
+
+    def _current(self, spark: SparkSession) -> str:
+        complete = [number for number, done in self._versions(spark).items() if done]
+        if not complete:
+            raise FileNotFoundError(f"no keyed table at {self.path}")
+        return f"{self.path}/v{max(complete)}"

@@ -55,3 +55,15 @@ FEATURE_COLUMNS = [
 FEATURE_ROW_COLUMNS = REPORT_COLUMNS + FEATURE_COLUMNS
 PREDICTION_KEY = ["station", "year", "month", "day"]
 PREDICTION_COLUMNS = PREDICTION_KEY + ["prediction"]
+
+# A feature row: a report, its calendar parts and the readings of its two neighbour days.
+FEATURE_ROW_SCHEMA = T.StructType(
+    [
+        *REPORT_SCHEMA.fields,
+        *[T.StructField(c, T.IntegerType()) for c in CALENDAR_COLUMNS],
+        T.StructField("prev1_degrees", T.DoubleType()),
+        T.StructField("prev1_raining", T.IntegerType()),
+        T.StructField("prev2_degrees", T.DoubleType()),
+        T.StructField("prev2_raining", T.IntegerType()),
+    ]
+)

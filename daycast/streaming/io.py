@@ -1,10 +1,9 @@
 """Streaming sources, sinks and runs.
 
-Sources: a topic is read as a stream of envelope rows. On a cluster with the
-Kafka connector this is ``readStream.format("kafka")`` with
-``startingOffsets=earliest``; here a topic is a Parquet file or folder of
-envelope rows read with the file source, which also tracks what it has read in
-the checkpoint.
+Sources: a topic is a stream of envelope rows, either any stream with these columns
+(such as ``readStream.format("kafka")`` with ``startingOffsets=earliest``, its columns
+renamed) or a Parquet file or folder read with the file source, which also tracks what
+it has read in the checkpoint.
 
 Sinks: Parquet append (exactly once through the sink's commit log), a keyed
 upsert through ``foreachBatch`` and :class:`KeyedTable`, and per-batch folders
@@ -37,15 +36,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def table_stream(
     spark: SparkSession,
-    path: str,
+    path: str | DataFrame,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet file or folder at ``path`` (earliest first, by file time).
 
     The file source watches folders; a single file is watched through its
-    folder with a file-name filter.
+    folder with a file-name filter. A stream given in place of a path, such as one
+    from a message broker, is used as it is; its own options limit its micro-batches.
     """
+    if isinstance(path, DataFrame):
+        return path.select(*schema.names)
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -179,13 +181,7 @@ def keyed_upsert(
     """Merge every micro-batch, shaped by ``prepare(batch, batch_id)``, into ``table``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the micro-batch twice; keep it rather than rerun
-        # the stateful plan that produced it.
-        batch.persist()
-        try:
-            table.merge(prepare(batch, batch_id))
-        finally:
-            batch.unpersist()
+        table.merge(prepare(batch, batch_id))
 
     return (
         stream.writeStream.outputMode(output_mode)

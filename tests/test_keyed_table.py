@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from daycast.plans.predictions import PREDICTION_TABLE_SCHEMA, prediction_keyed_table
@@ -50,3 +52,41 @@ def test_merge_order_does_not_matter(spark, scratch):
     assert_same_bag(_current(spark, first), _current(spark, second))
     # Within batch 1 the tie on (batch, time) goes to the larger prediction.
     assert ("A", 2000, 1, 1, 1.0) in _current(spark, first)
+
+
+def test_failed_merge_loses_nothing(spark, scratch):
+    table = prediction_keyed_table(f"{scratch}/predictions").create(spark)
+    table.merge(_batch(spark, 0, [("A", 2000, 1, 1, 1.0), ("B", 2000, 1, 1, 1.0)]))
+    second = _batch(spark, 1, [("A", 2000, 1, 1, 0.0), ("C", 2000, 1, 1, 1.0)]).repartition(2, "station")
+    fails = F.when(F.col("station") == "C", F.raise_error("stopped").cast("double")).otherwise(F.col("prediction"))
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(second.withColumn("prediction", fails))
+    assert {"A", "B"} <= {row[0] for row in _current(spark, table)}
+    table.merge(second)
+    want = [("A", 2000, 1, 1, 0.0), ("B", 2000, 1, 1, 1.0), ("C", 2000, 1, 1, 1.0)]
+    assert_same_bag(_current(spark, table), want)
+
+
+def test_compaction_keeps_current_rows(spark, scratch):
+    path = f"{scratch}/predictions"
+    table = prediction_keyed_table(path).create(spark)
+    table.merge(_batch(spark, 0, [("A", 2000, 1, 1, 1.0), ("B", 2000, 2, 1, 1.0)]))
+    table.merge(_batch(spark, 1, [("A", 2000, 1, 1, 0.0)]))
+    # A compaction that stopped before its end leaves a version that nobody reads.
+    os.makedirs(f"{path}/v2/rows")
+    before = table.read(spark)
+    table.compact(spark)
+    want = [("A", 2000, 1, 1, 0.0), ("B", 2000, 2, 1, 1.0)]
+    assert_same_bag(_current(spark, table), want)
+    assert before.count() == 2
+    assert spark.read.parquet(f"{path}/v3/rows").count() == 2
+    table.merge(_batch(spark, 2, [("B", 2000, 2, 1, 0.0)]))
+    assert_same_bag(_current(spark, table), [want[0], ("B", 2000, 2, 1, 0.0)])
+
+
+def test_later_run_wins_over_higher_batch_number(spark, scratch):
+    table = prediction_keyed_table(f"{scratch}/predictions", ["written_at", "batch_id"]).create(spark)
+    table.merge(_batch(spark, 5, [("A", 2000, 1, 1, 1.0)]))
+    later = _batch(spark, 0, [("A", 2000, 1, 1, 0.0)]).withColumn("written_at", F.lit(T0 + dt.timedelta(hours=1)))
+    table.merge(later)
+    assert _current(spark, table) == [("A", 2000, 1, 1, 0.0)]

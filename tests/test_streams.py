@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import time
 
 import pyarrow.parquet as pq
 import pytest
 
+from daycast.operators import modeling
 from daycast.plans import streams, topics
 from daycast.plans import jobs
-from tests.helpers import assert_same_bag, bag
+from daycast.sources.schemas import ENVELOPE_SCHEMA
+from tests.helpers import assert_same_bag
 
 
 def _land(table_path: str, landing: str, chunks: int, order: str) -> list[str]:
@@ -129,9 +133,10 @@ def test_score_stream_covers_usable_keys(spark, sf0001, scratch):
     from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_KEY
 
     keys = usable_features(topics.log_features_future(spark, sf0001), FEATURE_COLUMNS)
-    want = keys.select(*PREDICTION_KEY).distinct()
-    assert_same_bag(_rows(out.select(*PREDICTION_KEY)), _rows(want))
-    assert {r.prediction for r in out.collect()} <= {0.0, 1.0}
+    scored = modeling.score(model, keys).select(*PREDICTION_KEY, "prediction").distinct()
+    # Two reports of one station and day may be predicted differently; either may be written last.
+    assert not set(_rows(out)) - set(_rows(scored))
+    assert_same_bag(_rows(out.select(*PREDICTION_KEY)), _rows(scored.select(*PREDICTION_KEY).distinct()))
 
 
 def test_collect_features_one_file_per_batch(spark, odd_dir, scratch):
@@ -158,15 +163,44 @@ def test_proto_stream_and_timed_run(spark, odd_dir, scratch):
     assert_same_bag(_rows(timed), _rows(topics.decode_json_topic(spark, odd_dir)))
 
 
-def test_late_drop_keeps_a_subset(spark, odd_dir, scratch):
+def test_late_drop_discards_what_is_behind_the_watermark(spark, scratch):
     landing = os.path.join(scratch, "late")
-    _land(os.path.join(odd_dir, "json_messages.parquet"), landing, 4, "arrived_at")
-    kept = _rows(streams.late_drop_stream(spark, landing, os.path.join(scratch, "late-run"), 3, max_files=1))
-    from pyspark.sql import functions as F
-
-    all_rows = _rows(topics.decode_json_topic(spark, odd_dir).where(F.col("date").isNotNull()))
-    assert not (bag(kept) - bag(all_rows))
-    assert len(kept) <= len(all_rows)
+    os.makedirs(landing)
+    # Reports made up for the test, one list per delivery. Spark drops rows by the watermark
+    # that the delivery before started with, so a report makes others late two deliveries on.
+    deliveries = [["2020-01-10"], ["2020-01-09"], ["2020-01-01", "2020-01-08"]]
+    deliveries += [["2020-01-20"], ["2020-01-19"], ["2020-01-11", "2020-01-18"]]
+    offset = 0
+    for number, dates in enumerate(deliveries):
+        rows = []
+        for date in dates:
+            value = json.dumps({"date": date, "station": "A", "degrees": 1.5, "raining": 0}).encode()
+            rows.append((b"A", value, "reports", 0, offset, dt.datetime(2020, 1, 1)))
+            offset += 1
+        path = os.path.join(landing, f"part-{number}.parquet")
+        table = spark.createDataFrame(rows, ENVELOPE_SCHEMA).toPandas()
+        table.to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (time.time() - 1000 + number,) * 2)
+    kept = streams.late_drop_stream(spark, landing, os.path.join(scratch, "late-run"), 3, max_files=1)
+    assert sorted(r.date.day for r in kept.collect()) == [8, 9, 10, 18, 19, 20]
+    # Delivered at once, nothing is late.
+    kept = streams.late_drop_stream(spark, landing, os.path.join(scratch, "late-once"), 3)
+    assert kept.count() == offset
+
+
+def test_job_goes_on_in_its_run_folder(spark, odd_dir, scratch):
+    run = os.path.join(scratch, "run")
+    first = _rows(streams.stream_rain_alerts(spark, odd_dir, run))
+    assert first
+    assert_same_bag(_rows(streams.stream_rain_alerts(spark, odd_dir, run)), first)
+
+
+def test_topic_may_be_any_stream(spark, odd_dir, scratch):
+    path = os.path.join(odd_dir, "json_messages.parquet")
+    stream = spark.readStream.format("parquet").options(pathGlobFilter="json_messages.parquet").schema(
+        ENVELOPE_SCHEMA).load(odd_dir)
+    out = streams.decode_stream(spark, stream, os.path.join(scratch, "decoded"))
+    assert out.count() == spark.read.parquet(path).count()
 
 
 def test_score_stream_resumes_after_stop(spark, sf0001, scratch):
