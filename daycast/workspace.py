@@ -1,9 +1,9 @@
 """Where jobs keep the tables, checkpoints and models they write.
 
 All writes go under the shared folder that the cluster names in
-``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). The
-library never invents a machine-local folder: on a cluster every executor
-must see what a job wrote, and a lost executor must not take it along.
+``spark.checkpoint.dir`` (or the SparkContext checkpoint directory), since every
+executor must see what a job wrote, and a lost executor must not take it along. Only a
+single-machine session that names none gets a new folder under ``/tmp``.
 """
 
 from __future__ import annotations
