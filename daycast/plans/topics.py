@@ -21,7 +21,7 @@ from daycast.plans.inputs import (
     proto_reports,
 )
 from daycast.sources import tables
-from daycast.workspace import run_folder
+from daycast.workspace import materialize, run_folder
 
 DAY_MICROS = 86_400_000_000
 
@@ -330,29 +330,29 @@ def canonical_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     Spelling variants of a station (white space, letter case, Unicode form)
     split its daily series; here they are folded to one canonical name (NFC,
-    trimmed, case-folded) before the latest arrival is chosen. The name
-    folding runs on distinct written names only and is joined back; the
-    reduction is the usual ``max(struct(...))`` by arrival.
+    trimmed, case-folded). The latest arrival per written name and day is found
+    first and written once; the folded names are joined to these few rows, and
+    the latest arrival among the variants wins.
     Output: station (canonical), date, degrees, raining, variants (distinct
     written names that reported that day).
     """
+    readings = ["degrees", "raining"]
     decoded = json_reports(spark, folder, keep=tuple(MESSAGE_PRECEDENCE)).where(
         F.col("station").isNotNull() & F.col("date").isNotNull()
     )
-    names = decoded.select("station").distinct()
-    names = names.select("station", canonical_name_udf(F.col("station")).alias("canonical"))
-    rows = decoded.join(names, "station", "inner")
-    latest = latest_per_key(
-        rows.withColumnRenamed("station", "written").withColumnRenamed("canonical", "station"),
-        ["station", "date"],
-        MESSAGE_PRECEDENCE,
-        ["degrees", "raining"],
+    written = materialize(
+        latest_per_key(decoded, ["station", "date"], MESSAGE_PRECEDENCE, readings, keep_precedence=True),
+        f"{run_folder(spark, 'canonical_latest_reports')}/per_written_name",
     )
-    spellings = (
-        rows.groupBy(F.col("canonical").alias("station"), "date")
-        .agg(F.count_distinct("station").alias("variants"))
+    names = written.select("station").distinct()
+    names = names.select("station", canonical_name_udf(F.col("station")).alias("canonical"))
+    latest = F.max(F.struct(*MESSAGE_PRECEDENCE, *readings)).alias("latest")
+    return (
+        written.join(names, "station")
+        .groupBy(F.col("canonical").alias("station"), "date")
+        .agg(latest, F.count("*").alias("variants"))
+        .select("station", "date", "latest.degrees", "latest.raining", "variants")
     )
-    return latest.join(spellings, ["station", "date"], "inner")
 
 
 # DuckDB SQL over the same tables, stating the results of the raw-message
