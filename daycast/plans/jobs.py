@@ -35,26 +35,37 @@ from daycast.sources.schemas import (
     FEATURE_ROW_SCHEMA,
     PREDICTION_COLUMNS,
     PREDICTION_KEY,
+    REPORT_SCHEMA,
 )
 from daycast.streaming import io
 from daycast.streaming.joins import stream_feature_rows
 from daycast.workspace import run_folder
 
-def topic_feature_stream(spark: SparkSession, topic_path: str, direction: str = "future",
+
+def topic_feature_stream(spark: SparkSession, topic_path: str, decoded: str, direction: str = "future",
                          lateness_days: int | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feature rows from the JSON topic at ``topic_path``, as a stream."""
-    messages = io.table_stream(
-        spark, topic_path, ENVELOPE_SCHEMA, max_files_per_trigger,
-    )
-    return stream_feature_rows(decode_json_messages(messages), direction, lateness_days)
+    """Feature rows from the JSON topic at ``topic_path``, as a stream.
+
+    The join reads its reports three times. So the topic is first drained into a table of
+    decoded reports in the folder ``decoded``, which also keeps that step's checkpoint, and
+    the join streams from there: each message is parsed once. ``max_files_per_trigger``
+    limits the micro-batches of both steps.
+    """
+    messages = io.table_stream(spark, topic_path, ENVELOPE_SCHEMA, max_files_per_trigger)
+    table = f"{decoded}/reports"
+    io.run_until_drained(io.parquet_append(decode_json_messages(messages), table, f"{decoded}/checkpoint"))
+    reports = io.table_stream(spark, table, REPORT_SCHEMA, max_files_per_trigger)
+    return stream_feature_rows(reports, direction, lateness_days)
 
 
 def collect_features(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
     """Drain the topic into future-direction feature rows at ``out``; return them read back."""
-    stream = topic_feature_stream(spark, topic_path, "future", None, max_files_per_trigger)
+    stream = topic_feature_stream(
+        spark, topic_path, f"{checkpoint}-decoded", max_files_per_trigger=max_files_per_trigger
+    )
     io.run_until_drained(
         io.parquet_append(stream, out, checkpoint, files_per_batch),
         spark,
@@ -109,7 +120,9 @@ def score_stream(
     The later write of a key wins, also when a new checkpoint numbers its micro-batches anew.
     """
     table = prediction_keyed_table(table_path, ["written_at", "batch_id"]).create(spark)
-    stream = topic_feature_stream(spark, topic_path, "future", None, max_files_per_trigger)
+    stream = topic_feature_stream(
+        spark, topic_path, f"{checkpoint}-decoded", max_files_per_trigger=max_files_per_trigger
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is read twice (scores and counts), so keep it for

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from daycast.operators.keyed import MESSAGE_PRECEDENCE
 from daycast.plans.inputs import decode_json_messages, decode_proto_messages
+from daycast.plans.jobs import topic_feature_stream
 from daycast.plans.publish import MESSAGE_COLUMNS, set_aside, split_publishable, topic_messages
 from daycast.sources import tables
 from daycast.sources.keyed_table import KeyedTable
@@ -29,7 +30,7 @@ from daycast.sources.schemas import (
     PREDICTION_WRITES_SCHEMA,
 )
 from daycast.streaming import io
-from daycast.streaming.joins import day_start_ts, stream_feature_rows
+from daycast.streaming.joins import day_start_ts
 from daycast.workspace import run_folder
 
 DECODED_SCHEMA = T.StructType(
@@ -93,8 +94,7 @@ def stream_proto_decode(spark: SparkSession, folder: str, run: str | None = None
 
 def feature_join_stream(spark: SparkSession, topic_path: str, run: str, direction: str,
                         lateness_days: int | None, max_files: int | None = None) -> DataFrame:
-    msgs = _topic(spark, topic_path, max_files)
-    rows = stream_feature_rows(decode_json_messages(msgs), direction, lateness_days)
+    rows = topic_feature_stream(spark, topic_path, f"{run}/decoded", direction, lateness_days, max_files)
     return _drain_to_parquet(spark, rows, run, FEATURE_ROW_SCHEMA, stateful=True)
 
 
