@@ -1,13 +1,16 @@
 """Passages that repeat across documents, by MinHash banding of short paragraphs.
 
 A copied passage can sit in the middle of another document's paragraph, so lines
-are cut at the ends of sentences, and the parts are what is compared. Neighbouring
+are cut at the ends of sentences, and the parts are what is compared. Short sentences
+are compared together with those that follow, long ones whole and in pieces. Neighbouring
 parts that repeat elsewhere are put together again into passages.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +24,9 @@ from daycast.llm.shingles import shingle_hashes
 from daycast.workspace import materialize, run_folder
 
 _SHINGLE = 5
+#: Sentences of so many words are also cut inside, at least once in every window of words.
+_LONG = 24
+_WINDOW = 16
 #: Up to so many pairs, comparing sets one by one is quicker than setting up arrays.
 _FEW_PAIRS = 64
 
@@ -41,22 +47,38 @@ def choose_bands(similarity: float, recall: float, most: int = 64) -> tuple[int,
 def paragraphs(text: str | None, least_words: int) -> Iterator[tuple[int, int, bytes]]:
     """First word, number of words and shingle hashes of each part of the text.
 
-    Parts end at line breaks and after words that close a sentence; those with fewer
-    words than ``least_words`` are passed over. Hashes are 32 bits each, in order.
+    Sentences end at line breaks and after words that close one, and each of at least
+    ``least_words`` words is a part. Long ones are also cut at places that their own words
+    choose, since a copy may hold only some of them. From each short piece, a part takes in
+    those that follow until it has ``least_words`` words. So a copy is cut alike whatever
+    stands around it. Hashes are 32 bits each, in order.
     """
     words: list[bytes] = []
-    ends = []
+    ends = [0]
     for line in (text or "").encode().lower().split(b"\n"):
         own = line.split()
         ends += [len(words) + k for k, word in enumerate(own, 1) if word[-1] in b".!?"]
         words += own
         ends.append(len(words))
     hashes = shingle_hashes(words, _SHINGLE).astype("<u4")
-    start = 0
-    for end in ends:
-        if end - start >= least_words:
-            yield start, end - start, hashes[start : end - _SHINGLE + 1].tobytes()
-        start = max(start, end)
+
+    def part(start: int, end: int) -> tuple[int, int, bytes]:
+        return start, end - start, hashes[start : end - _SHINGLE + 1].tobytes()
+
+    waiting: deque[int] = deque()
+    for first, last in pairwise(ends):
+        cuts = [first, last]
+        if last - first >= _LONG:
+            yield part(first, last)
+            # The least hash of every window: equal words give equal cuts, none far apart.
+            windows = np.lib.stride_tricks.sliding_window_view(hashes[first : last - _SHINGLE + 1], _WINDOW)
+            least = np.unique(windows.argmin(axis=1) + np.arange(first, first + len(windows)))
+            cuts[1:1] = least[least > first].tolist()
+        for start, end in pairwise(cuts):
+            if end > start:
+                waiting.append(start)
+            while waiting and end - waiting[0] >= least_words:
+                yield part(waiting.popleft(), end)
 
 
 def _parts(docs: DataFrame, least_words: int, with_shingles: bool) -> DataFrame:
@@ -92,7 +114,7 @@ def _banded(bands: int, rows: int):
                     mixed = values * factor
                     mixed = (mixed ^ (mixed >> np.uint64(29))) * factor
                     bucket = bucket * odd[0] + np.minimum.reduceat(mixed, starts)
-                yield pd.DataFrame({"node": batch["node"], "bucket": bucket.view(np.int64), "shingles": batch["shingles"]})
+                yield pd.DataFrame({"node": batch["node"], "bucket": bucket.view(np.int64)})
 
     return keys
 
@@ -165,8 +187,8 @@ def repeated_passages(
 
     bands, rows = choose_bands(similarity, recall)
     narrow = distinct.select("node", "shingles")
-    keyed = narrow.mapInPandas(_banded(bands, rows), "node long, bucket long, shingles binary")
-    colliding = crowded(keyed.select("node", "bucket"), f"{folder}/buckets")
+    keyed = narrow.mapInPandas(_banded(bands, rows), "node long, bucket long")
+    colliding = crowded(keyed, f"{folder}/buckets")
     links = link_in_buckets(
         colliding.join(narrow, "node"), lambda own, other: _similar(own, other, similarity)
     )
