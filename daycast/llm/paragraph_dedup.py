@@ -164,9 +164,11 @@ def repeated_passages(
     five-word shingles reaches ``similarity``; alike parts form components. Parts of a
     component that spans documents are put together if fewer than ``least_part`` words lie
     between them, and count from ``least_passage`` words on, so that single common lines
-    do not. Returns ``doc_id``, ``first_word`` and ``n_words`` (as words between white
-    space), ``component_id`` (a number for the passage's first part) and ``removed``,
-    false where every part is its component's first occurrence by ``doc_id``.
+    do not. A passage has a row for each stretch that goes as a whole, and for each of
+    ``least_passage`` words or more that stays. Returns
+    ``doc_id``, ``first_word`` and ``n_words`` (as words between white space),
+    ``component_id`` (a number for the stretch's first part) and ``removed``, false for
+    all words in a component's first occurrence by ``doc_id``, so that one copy stays.
 
     Null, empty and short texts have no passages. Rows without a ``doc_id`` are passed
     over, since nothing could be removed from them by name; rows that share one count as
@@ -202,19 +204,71 @@ def repeated_passages(
     repeats = materialize(known.select("digest", "component_id").join(spread, "component_id"), f"{folder}/repeats")
 
     parts = _parts(docs, least_part, False).join(repeats, "digest")
-    in_order = Window.partitionBy("doc_id").orderBy("first_word", "n_words")
-    end = F.col("first_word") + F.col("n_words")
-    gap = F.col("first_word") - F.lag(end).over(in_order)
-    passage = F.sum(F.when(gap < least_part, 0).otherwise(1)).over(in_order)
+    return _passages(_first_marked(parts.repartition("doc_id")), least_part, least_passage)
+
+
+def _first_marked(parts: DataFrame) -> DataFrame:
+    """Add ``end`` and ``first``, true for a component's first occurrence.
+
+    Parts of one component that overlap, as in a text that repeats itself, occur once.
+    """
+    in_order = Window.partitionBy("doc_id", "component_id").orderBy("first_word", "n_words")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("end", F.col("first_word") + F.col("n_words"))
+        .withColumn("again", F.when(F.col("first_word") >= reached, 1).otherwise(0))
+        .withColumn("first", (F.col("doc_id") == F.col("origin.doc_id")) & (F.sum("again").over(in_order) == 0))
+    )
+
+
+def _passages(parts: DataFrame, least_part: int, least_passage: int) -> DataFrame:
+    """Put neighbouring parts together, where all or none of them are to be removed.
+
+    Words in any first occurrence stay, whatever other parts they are in.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    edge = lambda at, step: F.struct(F.col(at).alias("at"), F.lit(step).alias("step"))
+    edges = parts.select(
+        "doc_id", "component_id", "first", F.inline(F.array(edge("first_word", 1), edge("end", -1)))
+    )
+    kinds = {"kept": F.col("first"), "later": ~F.col("first")}
+    sums = [F.sum(F.when(kind, F.col("step")).otherwise(0)).alias(name) for name, kind in kinds.items()]
+    begun = [
+        F.min(F.when(kind & (F.col("step") == 1), F.col("component_id"))).alias(f"{name}_id")
+        for name, kind in kinds.items()
+    ]
+    # Between two edges, all words are in the same parts.
+    spans = (
+        edges.groupBy("doc_id", "at")
+        .agg(*sums, *begun)
+        .select(
+            "doc_id",
+            "at",
+            F.lead("at").over(in_order).alias("end"),
+            *(F.sum(name).over(in_order).alias(name) for name in kinds),
+            *(F.last(f"{name}_id", ignorenulls=True).over(in_order).alias(f"{name}_id") for name in kinds),
+        )
+        .where("kept > 0 OR later > 0")
+        .withColumn("removed", F.col("kept") == 0)
+        .withColumn("component_id", F.when(F.col("removed"), F.col("later_id")).otherwise(F.col("kept_id")))
+    )
+    apart = F.coalesce(F.col("at") - F.lag("end").over(in_order) >= least_part, F.lit(True))
+    turned = F.col("removed") != F.lag("removed").over(in_order)
+    spans = spans.withColumns({"apart": apart, "turned": apart | turned}).withColumns({
+        "passage": F.sum(F.col("apart").cast("int")).over(in_order),
+        "stretch": F.sum(F.col("turned").cast("int")).over(in_order),
+    })
+    whole = Window.partitionBy("doc_id", "passage")
     return (
-        parts.withColumn("passage", passage)
-        .groupBy("doc_id", "passage")
+        spans.withColumn("whole", F.max("end").over(whole) - F.min("at").over(whole))
+        .where(F.col("whole") >= least_passage)
+        .groupBy("doc_id", "stretch")
         .agg(
-            F.min("first_word").alias("first_word"),
-            (F.max(end) - F.min("first_word")).alias("n_words"),
-            F.min_by("component_id", "first_word").alias("component_id"),
-            F.bool_or(F.struct("doc_id", "first_word") != F.col("origin")).alias("removed"),
+            F.min("at").alias("first_word"),
+            (F.max("end") - F.min("at")).alias("n_words"),
+            F.min_by("component_id", "at").alias("component_id"),
+            F.first("removed").alias("removed"),
         )
-        .where(F.col("n_words") >= least_passage)
-        .drop("passage")
+        .where(F.col("removed") | (F.col("n_words") >= least_passage))
+        .drop("stretch")
     )
