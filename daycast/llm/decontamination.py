@@ -99,10 +99,11 @@ def _blocks(radius: int) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 16) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) that ``docs`` hold.
 
-    An item is in a document if a window of the item's length has a fingerprint within
-    ``radius`` bits of the item's and a weighted Jaccard similarity of at least
-    ``similarity``: each five-word shingle weighs as often as it occurs. An item with fewer
-    than five words is found only in a document with just these words.
+    An item is in a document if a window of the item's length, or the whole of a shorter
+    document, has a fingerprint within ``radius`` bits of the item's and a weighted Jaccard
+    similarity of at least ``similarity``: each five-word shingle weighs as often as it
+    occurs. An item with fewer than five words is found only in a document with just
+    these words.
 
     Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text, to tell rows without or with
     the same ``doc_id`` apart), ``item_id``, ``first_word``, ``n_words`` and ``similarity`` of
@@ -124,8 +125,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     )
     hits = materialize(hits.where(_passes(known, "shingle")), f"{folder}/hits")
 
-    start = F.least(F.greatest(F.col("at") - F.col("offset"), F.lit(0)), F.col("length") - F.col("size"))
-    windows = hits.join(parts, "shingle").where(F.col("length") >= F.col("size"))
+    # A window that is longer than its text is the whole text; with fewer shingles than
+    # this, no text can be similar enough.
+    last = F.greatest(F.col("length") - F.col("size"), F.lit(0))
+    start = F.least(F.greatest(F.col("at") - F.col("offset"), F.lit(0)), last)
+    windows = hits.join(parts, "shingle").where(F.col("length") >= similarity * F.col("size"))
     windows = windows.select("row", "text_hash", start.alias("start"), "size").distinct()
     windows = materialize(windows, f"{folder}/windows")
     # Only texts with windows should reach the join's shuffle, at any size of either side.
@@ -163,14 +167,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     found = weights.groupBy(*_WINDOW, "item").agg(alike.alias("similarity")).where(F.col("similarity") >= similarity)
     best = found.groupBy("row", "item").agg(F.max(F.struct("similarity", -F.col("start"), "size")).alias("best"))
     return (
-        best.join(texts.select("row", "doc_id", "text_hash"), "row")
+        best.join(texts.select("row", "doc_id", "text_hash", F.size("shingles").alias("length")), "row")
         .join(items.select("item", "item_id"), "item")
         .select(
             "doc_id",
             "text_hash",
             "item_id",
             (-F.col("best.col2")).alias("first_word"),
-            (F.col("best.size") + _SHINGLE - 1).alias("n_words"),
+            (F.least("best.size", "length") + _SHINGLE - 1).alias("n_words"),
             "best.similarity",
         )
     )
