@@ -138,3 +138,30 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     ranked = pieces.join(firsts, ["length", "part"]).withColumn("rank", F.col("first") + F.col("nth"))
     return ranked.join(slots, ["length", "rank"]).drop("rank", "first", "nth", "part")
+
+
+def write_sequences(packed: DataFrame) -> DataFrame:
+    """Put the ids of ``packed`` pieces together, write the sequences and return them.
+
+    ``packed`` comes from ``pack``, with ``ids``. One row per sequence: ``sequence_id``, its
+    ``ids`` and its ``pieces`` in order (``offset``, ``length``, ``doc_id``, ``piece``, ``start``).
+    """
+    piece = F.struct("offset", "length", "doc_id", "piece", "start", "ids")
+    sequences = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
+    joined = F.aggregate("pieces", F.lit(b""), lambda ids, own: F.concat(ids, own["ids"]))
+    sequences = sequences.select(
+        "sequence_id", joined.alias("ids"), F.transform("pieces", lambda own: own.dropFields("ids")).alias("pieces")
+    )
+    return materialize(sequences, f"{run_folder(packed.sparkSession, 'sequences')}/sequences")
+
+
+def read_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of the ``sequences``, with its ``ids`` and their checksum as they stand there."""
+    width = ID.itemsize
+    first = (F.col("offset") * width + 1).cast("int")
+    return (
+        sequences.select("sequence_id", F.col("ids").alias("all"), F.inline("pieces"))
+        .withColumn("ids", F.substring("all", first, F.col("length") * width))
+        .withColumn("ids_crc32", F.crc32("ids"))
+        .drop("all")
+    )

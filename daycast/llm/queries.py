@@ -74,13 +74,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into as few training sequences of 4096 ids as best fit finds."""
-    return _packed(_read(spark, folder, "documents"))
+    return _packed(_read(spark, folder, "documents")).drop("ids")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    pieces = packing.token_pieces(
+        docs, _tokenizer("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS, keep_ids=True
+    )
+    sequences = packing.write_sequences(packing.pack(pieces, SEQUENCE_TOKENS))
+    return packing.read_pieces(sequences).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
@@ -152,5 +155,5 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; each piece has its ids and its place there."""
     return _packed(docs)
