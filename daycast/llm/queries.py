@@ -17,6 +17,10 @@ TRAINING_DOCUMENTS = 4000
 SEQUENCE_TOKENS = 4096
 #: Texts that score this or more are kept.
 QUALITY_THRESHOLD = 0.3
+#: Payload in a range of archived pages, and compressed bytes at which its files roll: a
+#: range makes several files, also if its pages compress to a quarter.
+ARCHIVE_RANGE_BYTES = 64 << 20
+ARCHIVE_FILE_BYTES = 8 << 20
 BASE_SECRETS = ("assign", "access", "hex")
 
 
@@ -45,7 +49,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, equal payloads once, and list the records read back."""
     pages = _read(spark, folder, "pages")
     manifest = warc.write_warc(
-        pages, run_folder(spark, "warc"), captured_at="2024-01-01T00:00:00Z", range_bytes=16 << 20
+        pages,
+        run_folder(spark, "warc"),
+        captured_at="2024-01-01T00:00:00Z",
+        range_bytes=ARCHIVE_RANGE_BYTES,
+        file_bytes=ARCHIVE_FILE_BYTES,
     )
     return warc.read_warc(manifest).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"

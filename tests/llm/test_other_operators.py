@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from base64 import b32encode
+from pathlib import Path
 
 import numpy as np
 
-from daycast.llm import embedding_dedup, quality, toxicity, warc
+from daycast.llm import embedding_dedup, quality, queries, toxicity, warc
 from daycast.llm.boosting import fit_trees
 from daycast.llm.buckets import crowded, link_in_buckets
 from daycast.llm.components import connected_components
@@ -50,6 +51,15 @@ def test_archives_keep_each_payload_once(spark, scratch):
     assert warc.read_warc(warc.write_warc(pages.limit(0), f"{scratch}/none", "2024-01-01T00:00:00Z")).count() == 0
 
 
+def test_archive_files_roll_by_compressed_size(spark, scratch):
+    html = "array_join(transform(sequence(1, 8000), k -> sha2(concat(id, ' ', k), 256)), '')"
+    pages = spark.range(48).selectExpr("id AS page_id", "'http://x.example/' AS url", f"{html} AS html")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    assert queries.archive_pages(spark, scratch).count() == 48
+    files = list(Path(spark.conf.get("spark.checkpoint.dir")).glob("daycast/warc/*/archives/000000-*.warc.gz"))
+    assert len(files) > 1 and all(file.stat().st_size <= queries.ARCHIVE_FILE_BYTES for file in files)
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     random = np.random.default_rng(4)
     base = random.normal(size=(12, 24))
