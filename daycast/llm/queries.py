@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daycast.llm import decontamination, embedding_dedup, packing, paragraph_dedup, quality, secret_scan, simhash
-from daycast.llm import token_store, toxicity, warc
+from daycast.llm import repeated_strings as repeats
+from daycast.llm import token_store, toxicity, vector_codes, warc, whitening
 from daycast.llm.sampling import held_out, labelled_sample
-from daycast.workspace import run_folder
+from daycast.workspace import materialize, run_folder
 
 #: Labelled documents that a classifier is fitted to, at most.
 TRAINING_DOCUMENTS = 4000
@@ -137,6 +139,43 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.drop("text_hash")
 
 
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every embedding by 16 codebooks of 64 entries, with its error and that of its label."""
+    coded, books = vector_codes.compress_vectors(_read(spark, folder, "embeddings"), parts=16, entries=64, rounds=2, scale=256)
+    coded = materialize(coded, f"{run_folder(spark, 'compressed_embeddings')}/codes")
+    by_label = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every string of 400 bytes that occurs more than once from all documents."""
+    cut = repeats.remove_repeated_strings(_read(spark, folder, "documents"), length=400)
+    return cut.select(
+        "doc_id",
+        F.col("n_bytes").cast("long").alias("n_bytes"),
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings to at most 32 components, a row for each vector and component."""
+    rows = whitening.whiten(_read(spark, folder, "embeddings"), components=32, scale=64)
+    return rows.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("explained", "at").alias("explained"),
+        "identity_error",
+    )
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     scored = _quality_scored(docs, _read(spark, folder, "labels"))
