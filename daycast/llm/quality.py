@@ -54,11 +54,11 @@ def fit_quality(sample: DataFrame) -> BoostedTrees:
     return fit_trees(np.array([x for _, x in rows]).reshape(len(rows), -1), np.array([y for y, _ in rows]))
 
 
-def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
-    """``docs`` with a column ``quality_score`` between 0 and 1, higher for better texts.
+def score_quality(docs: DataFrame, model: BoostedTrees, name: str = "quality_score") -> DataFrame:
+    """``docs`` with a column ``name`` between 0 and 1, higher for better texts.
 
     Every row keeps its columns and gets a score; null and empty texts are scored
-    as what they are, texts without words. An existing ``quality_score`` is replaced.
+    as what they are, texts without words. An existing column ``name`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -68,4 +68,4 @@ def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
             return pd.Series([], dtype=float)
         return pd.Series(model.value.predict(np.array([statistics(text) for text in texts])))
 
-    return docs.withColumn("quality_score", judge("text"))
+    return docs.withColumn(name, judge("text"))

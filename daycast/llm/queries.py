@@ -129,8 +129,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), kept.alias("predicted"))
 
 
-def _quality_scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return quality.score_quality(docs, quality.fit_quality(labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS)))
+def _quality_scored(docs: DataFrame, labels: DataFrame, name: str = "quality_score") -> DataFrame:
+    model = quality.fit_quality(labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS))
+    return quality.score_quality(docs, model, name)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,31 +177,64 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    scored = _quality_scored(docs, _read(spark, folder, "labels"))
-    return scored.where(F.col("quality_score") >= QUALITY_THRESHOLD).select(*docs.columns)
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts are scored as texts without words. Rows without a ``doc_id`` and
+    repeated ones are judged like all others; every kept row stays as it is.
+    """
+    score = _free_name(docs, "quality_score")
+    scored = _quality_scored(docs, _read(spark, folder, "labels"), score)
+    return scored.where(F.col(score) >= QUALITY_THRESHOLD).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group; rows without a ``doc_id`` stay."""
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows without a ``doc_id`` stay. Of rows that share one, each text is judged by itself;
+    rows equal in both are one document, and all of them stay or go. Texts without words
+    form a group like others. Kept rows stay as they are.
+    """
+    digest = F.xxhash64("text").alias("text_hash")
+    groups = simhash.near_duplicates(docs.select("doc_id", "text"), 4, 4, digest)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).alias("others")
+    same = (F.col("docs.doc_id") == F.col("others.doc_id")) & (F.xxhash64("docs.text") == F.col("others.text_hash"))
+    return docs.alias("docs").join(others, same, "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts hold none. Rows are told apart by ``doc_id`` and text, so rows that
+    share an id or have none are judged by their own text. Kept rows stay as they are.
+    """
     leaks = decontamination.find_leaks(docs, _read(spark, folder, "benchmark"))
     return decontamination.without_leaks(docs, leaks)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts by a mark, and count the characters anew."""
-    clean = secret_scan.redact(secret_scan.find_secrets(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replace secrets in the texts by a mark, and count the characters anew.
+
+    Every row stays, with or without a ``doc_id``, also repeated ones; null texts stay null
+    and have a null count. Columns other than ``text`` and ``n_chars`` stay as they are.
+    """
+    own = _free_name(docs, "own_secrets")
+    clean = secret_scan.redact(secret_scan.find_secrets(docs.withColumnRenamed("secrets", own)))
+    clean = clean.withColumnRenamed(own, "secrets").withColumn("n_chars", F.length("text").cast("long"))
+    return clean.select(*docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences; each piece has its ids and its place there."""
+    """Pack what is left into training sequences; each piece has its ids and its place there.
+
+    A null or empty text is a piece with the end id alone. Rows without a ``doc_id`` and
+    repeated ones have pieces like all others; columns besides ``doc_id`` and ``text`` are dropped.
+    """
     return _packed(docs)

@@ -36,15 +36,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(bits.view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``docs`` rows as ``doc_id`` and ``fingerprint``, a long with the 64 bits."""
+def fingerprints(docs: DataFrame, shingle: int, *keep: Column) -> DataFrame:
+    """``docs`` rows as ``doc_id``, ``keep`` and ``fingerprint``, a long with the 64 bits."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         found = np.array([fingerprint(text, shingle) for text in texts], np.uint64)
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", *keep, simhash("text").alias("fingerprint"))
 
 
 class BKTree:
@@ -94,7 +94,7 @@ def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, *keep: Column) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``radius`` bits.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``fingerprint`` (long) and
@@ -102,11 +102,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     included. ASCII letters are lower-cased and words parted at ASCII white space. A
     text with fewer words than ``shingle`` is one shingle; a null, empty or blank text
     has fingerprint 0 and links like any other. Rows without a ``doc_id`` keep a null
-    component, unless a copy with an id lends them its own. Repeated rows stay, and
-    other columns are ignored.
+    component, unless a copy with an id lends them its own. Repeated rows stay. Other
+    columns are ignored, but for those in ``keep``, which follow ``doc_id``.
     """
     folder = run_folder(docs.sparkSession, "simhash")
-    prints = materialize(fingerprints(docs, shingle), f"{folder}/fingerprints")
+    prints = materialize(fingerprints(docs, shingle, *keep), f"{folder}/fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     firsts = materialize(firsts.where("node IS NOT NULL"), f"{folder}/firsts")
     keyed = firsts.select("node", "fingerprint", F.explode(F.array(*_blocks(radius))).alias("bucket"))
@@ -116,7 +116,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         F.col("fingerprint"), F.coalesce("component", firsts.node).alias("component_id")
     )
     groups = materialize(groups, f"{folder}/groups")
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups, "fingerprint", "left").select(
+        *[c for c in prints.columns if c != "fingerprint"], "fingerprint", "component_id"
+    )
 
 
 def _links(own: Rows, other: Rows, radius: int) -> Links:
