@@ -137,6 +137,7 @@ def score_stream(
                 "prediction",
             )
             table.merge(scored)
+            table.compact_if_due(spark, batch_id)
             total = batch.agg(F.count("*").alias("n")).first()["n"]
             skipped = total - usable.count()
             spark.createDataFrame([(int(batch_id), int(skipped))], SKIPPED_SCHEMA).write.mode(

@@ -39,14 +39,18 @@ PREDICTION_TABLE_SCHEMA = T.StructType(
 )
 
 
-def prediction_keyed_table(path: str, precedence: Sequence[str] = PREDICTION_PRECEDENCE) -> KeyedTable:
-    """The keyed prediction table at ``path``, partitioned by year and month."""
+def prediction_keyed_table(path: str, precedence: Sequence[str] = PREDICTION_PRECEDENCE, **storage) -> KeyedTable:
+    """The keyed prediction table at ``path``, partitioned by year and month.
+
+    ``storage`` may name its file ``format`` and ``options``.
+    """
     return KeyedTable(
         path=path,
         schema=PREDICTION_TABLE_SCHEMA,
         key=PREDICTION_KEY,
         precedence=precedence,
         partition_by=["year", "month"],
+        **storage,
     )
 
 

@@ -314,6 +314,8 @@ def daily_counts_stream(spark: SparkSession, topic_path: str, run: str,
                 )
             )
             daily.merge(fresh)
+            for table in (per_station, daily):
+                table.compact_if_due(spark, batch_id)
         finally:
             batch.unpersist()
 

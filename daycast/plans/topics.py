@@ -325,6 +325,25 @@ def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def canonical_station_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Every written station name of topic and archive with its canonical name and its days of use.
+
+    The map is stored as a table, from which names can be mended at the source. Reports are
+    counted per written name before names are folded, so each name is folded once.
+    """
+    columns = ["station", "date"]
+    reports = json_reports(spark, folder).select(*columns).unionByName(tables.report_archive(spark, folder).select(*columns))
+    names = (
+        reports.where(F.col("station").isNotNull())
+        .groupBy(F.col("station").alias("written"))
+        .agg(F.count("*").alias("reports"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    )
+    folded = names.select(
+        "written", canonical_name_udf(F.col("written")).alias("canonical"), "reports", "first_date", "last_date"
+    )
+    return materialize(folded, f"{run_folder(spark, 'canonical_station_map')}/names")
+
+
 def canonical_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
     """One current report per canonical station name and day from the JSON topic.
 

@@ -1,11 +1,11 @@
 """Streaming sources, sinks and runs.
 
-Sources: a topic is a stream of envelope rows, either any stream with these columns
-(such as ``readStream.format("kafka")`` with ``startingOffsets=earliest``, its columns
-renamed) or a Parquet file or folder read with the file source, which also tracks what
-it has read in the checkpoint.
+Sources: a topic is a stream of envelope rows, either any stream with these columns, a
+:class:`Storage` in any format (such as ``kafka`` with ``startingOffsets=earliest``) or a
+Parquet file or folder read with the file source, which also tracks what it has read in
+the checkpoint.
 
-Sinks: Parquet append (exactly once through the sink's commit log), a keyed
+Sinks: append to files (exactly once through the sink's commit log), a keyed
 upsert through ``foreachBatch`` and :class:`KeyedTable`, and per-batch folders
 for side outputs (a replayed batch overwrites its own folder, so side outputs
 are also exactly once).
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daycast.sources.keyed_table import KeyedTable
+from daycast.sources.storage import BROKER_COLUMNS, Storage
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -36,11 +37,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def table_stream(
     spark: SparkSession,
-    path: str | DataFrame,
+    path: str | DataFrame | Storage,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet file or folder at ``path`` (earliest first, by file time).
+    """Stream the file or folder at ``path`` (earliest first, by file time), Parquet unless it is a ``Storage``.
 
     The file source watches folders; a single file is watched through its
     folder with a file-name filter. A stream given in place of a path, such as one
@@ -48,7 +49,11 @@ def table_stream(
     """
     if isinstance(path, DataFrame):
         return path.select(*schema.names)
-    reader = spark.readStream.schema(schema).format("parquet")
+    source = path if isinstance(path, Storage) else Storage(path=path)
+    reader, path = spark.readStream.format(source.format).options(**source.options), source.path
+    if path is None:
+        return reader.load().withColumnsRenamed(BROKER_COLUMNS).select(*schema.names)
+    reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, path):
@@ -147,10 +152,24 @@ def run_for(
     return query
 
 
+def storage_append(stream: DataFrame, target: Storage, checkpoint: str) -> DataStreamWriter:
+    """Append a stream to ``target``.
+
+    A folder's commit log makes it exactly once. A broker may get the messages of a
+    micro-batch again that stopped half-way, and sets offsets and times itself.
+    """
+    if target.path is None:
+        stream = stream.withColumnsRenamed({own: broker for broker, own in BROKER_COLUMNS.items()})
+    writer = stream.writeStream.format(target.format).options(**target.options).outputMode("append")
+    if target.path is not None:
+        writer = writer.option("path", target.path)
+    return writer.option("checkpointLocation", checkpoint)
+
+
 def parquet_append(
     stream: DataFrame, path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataStreamWriter:
-    """Append a stream to a Parquet folder; the folder's commit log makes it exactly once.
+    """Append a stream to a Parquet folder, exactly once.
 
     ``files_per_batch`` (off by default) shuffles each micro-batch into that
     many partitions, so a batch writes that many files; one file per batch
@@ -158,12 +177,7 @@ def parquet_append(
     """
     if files_per_batch:
         stream = stream.repartition(files_per_batch)
-    return (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
+    return storage_append(stream, Storage(path=path), checkpoint)
 
 
 def read_parquet_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -178,10 +192,15 @@ def keyed_upsert(
     prepare: Callable[[DataFrame, int], DataFrame],
     output_mode: str = "append",
 ) -> DataStreamWriter:
-    """Merge every micro-batch, shaped by ``prepare(batch, batch_id)``, into ``table``."""
+    """Merge every micro-batch, shaped by ``prepare(batch, batch_id)``, into ``table``.
+
+    The table is compacted at its own interval, so it stays quick to read however long
+    the stream runs.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(prepare(batch, batch_id))
+        table.compact_if_due(batch.sparkSession, batch_id)
 
     return (
         stream.writeStream.outputMode(output_mode)

@@ -7,10 +7,10 @@ micro-batch in which the last of its three reports arrives.
 
 Without a lateness bound the join keeps every report in state forever, which
 is exact however late a report comes, but state grows with the data. With
-``lateness_days`` each branch gets an event-time column (the join day at
-midnight UTC) and a watermark; the join is an equality on that column, so
-Spark evicts state older than the watermark and drops reports that arrive
-later than the bound.
+``lateness_days`` each branch carries the report's own day as its event time, under
+one watermark: whichever of the three places in a row a report takes, it is dropped
+once it is more days late than the bound. The days that join are a fixed distance
+apart, which lets Spark evict state that nothing in time can still match.
 """
 
 from __future__ import annotations
@@ -41,34 +41,37 @@ def stream_feature_rows(
         "station", "date", "degrees", "raining"
     )
 
-    def branch(days: int, prefix: str | None) -> DataFrame:
+    if lateness_days is not None and lateness_days < 1:
+        raise ValueError("lateness_days must be at least 1")
+
+    def branch(days: int, prefix: str) -> DataFrame:
         # Relabel each report to the day whose row it completes.
-        join_day = F.date_sub(F.col("date"), days)
-        cols = [F.col("station").alias(f"{prefix or ''}station"), join_day.alias("join_day")]
-        if prefix is None:
-            cols += [F.col("date"), F.col("degrees"), F.col("raining")]
-        else:
-            cols += [F.col("degrees").alias(f"{prefix}degrees"), F.col("raining").alias(f"{prefix}raining")]
-        out = base.select(*cols)
-        if lateness_days is not None:
-            out = out.withColumn(f"{prefix or ''}ts", day_start_ts(F.col("join_day"))).withWatermark(
-                f"{prefix or ''}ts", f"{lateness_days} days"
-            )
-        return out.withColumnRenamed("join_day", f"{prefix or ''}join_day")
+        out = base.select(
+            F.col("station").alias(f"{prefix}station"),
+            F.date_sub(F.col("date"), days).alias(f"{prefix}join_day"),
+            *([] if prefix else [F.col("date")]),
+            *(F.col(c).alias(f"{prefix}{c}") for c in ("degrees", "raining")),
+            *([] if lateness_days is None else [day_start_ts(F.date_sub("date", lag(days))).alias(f"{prefix}ts")]),
+        )
+        # Spark drops what is as old as the watermark, so that a report just as late as
+        # the bound would go without the additional second.
+        return out if lateness_days is None else out.withWatermark(f"{prefix}ts", f"{lateness_days - 1} days 1 second")
 
-    r = branch(0, None)
-    a = branch(sign * 1, "prev1_")
-    b = branch(sign * 2, "prev2_")
+    def lag(days: int) -> int:
+        # The first join may hold a row back for a day, so the second one runs a day behind
+        # it. Its reports are dated back by this day, which the common watermark, set by the
+        # oldest branch, makes up for in all three.
+        return 1 if abs(days) == 2 else 0
 
-    def on(left_prefix: str, right_prefix: str):
-        cond = (F.col(f"{left_prefix}station") == F.col(f"{right_prefix}station")) & (
-            F.col(f"{left_prefix}join_day") == F.col(f"{right_prefix}join_day")
-        )
+    joined = branch(0, "")
+    for offset in (1, 2):
+        prefix, days = f"prev{offset}_", sign * offset
+        on = (F.col("station") == F.col(f"{prefix}station")) & (F.col("join_day") == F.col(f"{prefix}join_day"))
         if lateness_days is not None:
-            cond = cond & (F.col(f"{left_prefix}ts") == F.col(f"{right_prefix}ts"))
-        return cond
-
-    joined = r.join(a, on("", "prev1_"), "inner").join(b, on("", "prev2_"), "inner")
+            # An equality, as two bounds: Spark derives how long to keep state from bounds.
+            ts = F.col("ts") + F.make_dt_interval(F.lit(days - lag(days)))
+            on &= (F.col(f"{prefix}ts") >= ts) & (F.col(f"{prefix}ts") <= ts)
+        joined = joined.join(branch(days, prefix), on, "inner").drop(f"{prefix}ts")
     # Calendar parts are derived after the joins, so join state holds only
     # the report itself.
     return joined.select("*", *calendar_parts(F.col("date"))).select(*FEATURE_ROW_COLUMNS)

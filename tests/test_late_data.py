@@ -39,13 +39,13 @@ SCHEMA = pa.schema([
 ])
 
 
-def _run(spark, scratch, direction, lateness):
+def _run(spark, scratch, direction, lateness, steps=STEPS):
     landing = os.path.join(scratch, f"topic-{direction}-{lateness}")
     os.makedirs(landing)
     run = os.path.join(scratch, f"run-{direction}-{lateness}")
     seen = []
     offset = 0
-    for i, days in enumerate(STEPS):
+    for i, days in enumerate(steps):
         rows = []
         for d in days:
             rows.append(_message(d, offset))
@@ -71,6 +71,17 @@ def test_late_days_and_restarts(spark, scratch, direction, lateness, expected):
     assert _run(spark, scratch, direction, lateness) == expected
 
 
+@pytest.mark.parametrize("direction,rows", [("past", {10, 11, 12}), ("future", {8, 9, 10})])
+@pytest.mark.parametrize("days_late", [3, 4])
+def test_one_lateness_bound_for_all_three_reports(spark, scratch, direction, rows, days_late):
+    """Day 10 arrives last, and three rows wait for it, each in another of its places."""
+    latest = 10 + days_late
+    # Reports are judged by the watermark that the delivery before them started with.
+    steps = [[day for day in range(7, 15) if day != 10 and day < latest] + [latest], [latest], [10]]
+    seen = _run(spark, scratch, direction, 3, steps)
+    assert rows & set(seen[-1]) == (rows if days_late == 3 else set())
+
+
 def test_watermark_bounds_join_state(spark, odd_dir, scratch):
     """With a lateness bound the join state is evicted as event time advances."""
     from daycast.plans.inputs import decode_json_messages
