@@ -6,8 +6,8 @@ proto3 leaves out fields equal to their default ('' , 0.0, false).
 
 Where the ``spark-protobuf`` connector is on the classpath, ``to_protobuf`` and
 ``from_protobuf`` are the usual route. This module does not need it: the codec
-is a small wire-format helper applied to Arrow batches in a pandas UDF, so the
-work stays partitioned across executors. Decoding is strict: truncated bytes,
+is a small wire-format helper applied to Arrow batches, so the work stays
+partitioned across executors. A batch is encoded column by column. Decoding is strict: truncated bytes,
 a known field with the wrong wire type, a zero field number, a group, or a
 string that is not UTF-8 make the whole message unreadable (four nulls).
 """
@@ -18,6 +18,8 @@ import struct as _struct
 import sys
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,20 +63,38 @@ def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
 
 
+def _text_field(tag: bytes, text: pa.Array) -> list[pa.Array]:
+    """Tag and length, then the bytes of each text; nothing for null and empty ones."""
+    raw = pc.fill_null(text, "").cast(pa.binary())
+    # Equal lengths share their prefix, of which there are few.
+    sizes = pc.binary_length(raw).dictionary_encode()
+    prefixes = [tag + _varint(size) if size else b"" for size in sizes.dictionary.to_pylist()]
+    return [pa.array(prefixes, pa.binary()).take(sizes.indices), raw]
+
+
+def encode_reports(date_text: pa.Array, station: pa.Array, degrees: pa.Array, raining: pa.Array) -> pa.Array:
+    """Serialize a batch of reports, column by column; null fields are absent."""
+    none = pa.scalar(b"", pa.binary())
+    numbers = pc.fill_null(degrees, 0.0)
+    raw = pa.py_buffer(numbers.to_numpy(zero_copy_only=False).astype("<f8").tobytes())
+    raw = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8), len(numbers), [None, raw]).cast(pa.binary())
+    set_number = pc.not_equal(numbers, 0.0)
+    rains = pc.fill_null(pc.not_equal(raining, 0), False)
+    return pc.binary_join_element_wise(
+        *_text_field(b"\x0a", date_text),
+        *_text_field(b"\x12", station),
+        pc.if_else(set_number, pa.scalar(b"\x19", pa.binary()), none),
+        pc.if_else(set_number, raw, none),
+        pc.if_else(rains, pa.scalar(b"\x20\x01", pa.binary()), none),
+        none,
+    )
+
+
 def encode_report(date_text, station, degrees, raining) -> bytes:
     """Serialize one report; ``None`` fields are treated as absent."""
-    out = bytearray()
-    if date_text:
-        raw = date_text.encode("utf-8")
-        out += b"\x0a" + _varint(len(raw)) + raw
-    if station:
-        raw = station.encode("utf-8")
-        out += b"\x12" + _varint(len(raw)) + raw
-    if degrees is not None and degrees != 0.0:
-        out += b"\x19" + _struct.pack("<d", degrees)
-    if raining:
-        out += b"\x20\x01"
-    return bytes(out)
+    kinds = [pa.string(), pa.string(), pa.float64(), pa.int32()]
+    columns = [pa.array([x], kind) for x, kind in zip((date_text, station, degrees, raining), kinds, strict=True)]
+    return encode_reports(*columns)[0].as_py()
 
 
 def decode_report(buf: bytes):
@@ -128,15 +148,9 @@ def decode_report(buf: bytes):
     return date_text, station, degrees, raining
 
 
-@F.pandas_udf(T.BinaryType())
-def _encode_batch(
-    date_text: pd.Series, station: pd.Series, degrees: pd.Series, raining: pd.Series
-) -> pd.Series:
-    out = [
-        encode_report(d, s, None if pd.isna(g) else float(g), bool(r) if not pd.isna(r) else False)
-        for d, s, g, r in zip(date_text, station, degrees, raining)
-    ]
-    return pd.Series(out, dtype=object)
+@F.arrow_udf(T.BinaryType())
+def _encode_batch(date_text: pa.Array, station: pa.Array, degrees: pa.Array, raining: pa.Array) -> pa.Array:
+    return encode_reports(date_text, station, degrees, raining)
 
 
 _DECODED = T.StructType(
