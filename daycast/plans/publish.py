@@ -115,14 +115,14 @@ def set_aside(invalid: DataFrame, rows_path: str, count_path: str) -> None:
     rows.agg(F.count("*").alias("rejected_rows")).write.mode("overwrite").parquet(count_path)
 
 
-def publish_report_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every valid archive report to the JSON and protobuf topics in one write.
+def publish_report_topics(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Publish every valid archive report to the JSON and protobuf topics in one write, below ``run``.
 
     Invalid rows are written aside to ``rejected`` and counted in ``rejected_counts``; the messages go to
     ``topics``, partitioned by topic. The result is read back from the written
     topics.
     """
-    out = run_folder(spark, "publish_report_topics")
+    out = run or run_folder(spark, "publish_report_topics")
     archive = tables.report_archive(spark, folder)
     valid, invalid = split_publishable(archive)
     set_aside(invalid, f"{out}/rejected", f"{out}/rejected_counts")

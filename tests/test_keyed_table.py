@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daycast.plans.predictions import PREDICTION_TABLE_SCHEMA, prediction_keyed_table
+from daycast.streaming import io
 from tests.helpers import assert_same_bag
 
 T0 = dt.datetime(2000, 1, 10, 0, 0, 0)
@@ -84,6 +85,22 @@ def test_compaction_keeps_current_rows(spark, scratch):
     assert_same_bag(_current(spark, table), [want[0], ("B", 2000, 2, 1, 0.0)])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_streams_compact_the_table_as_they_go(spark, scratch, file_format):
+    """Eleven micro-batches, compacted after every fourth: a read meets the changes of three at most."""
+    for k in range(11):
+        rows = _batch(spark, k, [("A", 2000, 1, 1, float(k % 2)), ("B", 2000, k + 1, 1, 1.0)])
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/writes")
+    table = prediction_keyed_table(f"{scratch}/predictions", format=file_format, compact_every=4).create(spark)
+    writes = io.table_stream(spark, f"{scratch}/writes", PREDICTION_TABLE_SCHEMA, 1)
+    io.run_until_drained(io.keyed_upsert(writes, table, f"{scratch}/checkpoint", lambda batch, _: batch))
+    want = [("A", 2000, 1, 1, 0.0)] + [("B", 2000, k + 1, 1, 1.0) for k in range(11)]
+    assert_same_bag(_current(spark, table), want)
+    assert sorted(os.listdir(table.path)) == ["v1", "v2", "v3"]
+    changes = spark.read.format(file_format).schema(PREDICTION_TABLE_SCHEMA).load(f"{table.path}/v3/changes")
+    assert changes.count() == 2 * 3
+
+
 def test_later_run_wins_over_higher_batch_number(spark, scratch):
     table = prediction_keyed_table(f"{scratch}/predictions", ["written_at", "batch_id"]).create(spark)
     table.merge(_batch(spark, 5, [("A", 2000, 1, 1, 1.0)]))

@@ -18,7 +18,8 @@ def test_split_is_disjoint_complete_and_stable(spark, sf001):
     sides = {r[2] for r in rows}
     assert sides <= {"train", "test"}
     share = sum(1 for r in rows if r[2] == "train") / len(rows)
-    assert 0.7 < share < 0.9
+    # Four standard deviations of a fair 80/20 draw.
+    assert abs(share - 0.8) < 4 * (0.16 / len(rows)) ** 0.5
 
 
 def test_planted_rule_is_learned(spark, sf001):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import os
 import time
 
@@ -122,6 +123,26 @@ def test_rain_alerts_and_publish_streams(spark, odd_dir, scratch):
     assert_same_bag(_rows(published), _rows(publish.publish_report_topics(spark, odd_dir)))
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_rejected_reports_are_set_aside_and_counted(spark, odd_dir, scratch, streaming):
+    from daycast.plans import publish
+
+    run, path = os.path.join(scratch, "run"), os.path.join(odd_dir, "report_archive.parquet")
+    if streaming:
+        _land(path, os.path.join(scratch, "archive"), 3, "date")
+        published = streams.publish_stream(spark, os.path.join(scratch, "archive"), run, max_files=1)
+    else:
+        published = publish.publish_report_topics(spark, odd_dir, run)
+    rows = pq.read_table(path).to_pylist()
+    ok = lambda r: None not in r.values() and math.isfinite(r["degrees"]) and r["raining"] in (0, 1)
+    rejected = [tuple(r.values()) for r in rows if not ok(r)]
+    assert rejected and published.count() == 2 * (len(rows) - len(rejected))
+    held = spark.read.parquet(f"{run}/rejected").select(*rows[0])
+    assert_same_bag(_rows(held), rejected)
+    counts = [r["rejected_rows"] for r in spark.read.parquet(f"{run}/rejected_counts").collect()]
+    assert sum(counts) == len(rejected) and len(counts) == (3 if streaming else 1)
+
+
 def test_score_stream_covers_usable_keys(spark, sf0001, scratch):
     model = jobs.ensure_trained_model(spark, sf0001)
     topic_path = os.path.join(sf0001, "json_messages.parquet")
@@ -132,7 +153,10 @@ def test_score_stream_covers_usable_keys(spark, sf0001, scratch):
     from daycast.operators.features import usable_features
     from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_KEY
 
-    keys = usable_features(topics.log_features_future(spark, sf0001), FEATURE_COLUMNS)
+    features = topics.log_features_future(spark, sf0001)
+    keys = usable_features(features, FEATURE_COLUMNS)
+    skipped = spark.read.parquet(os.path.join(scratch, "skipped")).agg({"skipped_rows": "sum"}).first()[0]
+    assert skipped == features.count() - keys.count() > 0
     scored = modeling.score(model, keys).select(*PREDICTION_KEY, "prediction").distinct()
     # Two reports of one station and day may be predicted differently; either may be written last.
     assert not set(_rows(out)) - set(_rows(scored))

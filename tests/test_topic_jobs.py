@@ -93,9 +93,7 @@ def test_history_features_past(spark, folder):
         a, b = merged.get((s, d - DAY)), merged.get((s, d - 2 * DAY))
         if a and b:
             want.append((s, d, r[2], r[3], d.year, d.month, d.day, a[2], a[3], b[2], b[3]))
-    got = _rows(history.history_features_past(spark, folder))
-    assert len(got) == len(want)
-    assert {g[:2] for g in got} == {w[:2] for w in want}
+    assert_same_bag(_rows(history.history_features_past(spark, folder)), want)
 
 
 def _first_failure(m):
