@@ -15,7 +15,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +63,20 @@ def rain_tree(
     return Pipeline(stages=[assembler, tree])
 
 
+def rain_classifiers(label: str = "raining", features: Sequence[str] = FEATURE_COLUMNS, seed: int = 42) -> dict[str, Pipeline]:
+    """Unfitted pipelines of several kinds over the same features, by name."""
+    columns = dict(labelCol=label, featuresCol="features", predictionCol="prediction")
+    others = {
+        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed, **columns),
+        "gradient_boosted_trees": GBTClassifier(maxIter=20, maxDepth=3, seed=seed, **columns),
+        "logistic_regression": LogisticRegression(**columns),
+    }
+    tree = rain_tree(label, features, seed)
+    return {"decision_tree": tree} | {
+        name: Pipeline(stages=[tree.getStages()[0], classifier]) for name, classifier in others.items()
+    }
+
+
 def fit_rain_tree(train: DataFrame, label: str = "raining", **params) -> PipelineModel:
     """Fit the rain tree on ``train`` (label cast to double, as Spark ML expects)."""
     data = train.withColumn(label, F.col(label).cast("double"))

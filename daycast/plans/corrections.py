@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daycast.functions.calendar import day_of
+from daycast.functions.calendar import calendar_parts, day_of
 from daycast.operators import modeling as ml
 from daycast.operators.features import usable_features
 from daycast.operators.keyed import MESSAGE_PRECEDENCE
@@ -16,7 +16,7 @@ from daycast.plans.jobs import ensure_trained_model
 from daycast.plans.predictions import prediction_keyed_table
 from daycast.sources import tables
 from daycast.sources.keyed_table import KeyedTable
-from daycast.sources.schemas import FEATURE_COLUMNS, PREDICTION_KEY, VALUE_COLUMNS
+from daycast.sources.schemas import FEATURE_COLUMNS, FEATURE_ROW_COLUMNS, PREDICTION_KEY, VALUE_COLUMNS
 from daycast.workspace import materialize, run_folder
 
 
@@ -31,6 +31,32 @@ def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return revisions(decoded, ["station", "date"], MESSAGE_PRECEDENCE, VALUE_COLUMNS)
 
 
+def features_as_known(history: DataFrame) -> DataFrame:
+    """Feature rows whose two previous days read as they were known at noon (UTC) of the day itself.
+
+    ``history`` comes from :func:`report_revisions`. The day's own reading is that of today.
+    A later correction so changes the label and never what a forecaster had to go by.
+    """
+    labels = history.where(F.col("known_to").isNull()).select("station", "date", *VALUE_COLUMNS)
+    out = labels.select("*", *calendar_parts(F.col("date")))
+    for ahead in (1, 2):
+        day = F.date_add("date", ahead)
+        noon = F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400 + 43_200)
+        # Whether a reading was known depends on itself alone, so one at most is left for each day.
+        known = history.where(known_at(noon)).select(
+            "station", day.alias("date"), *(F.col(c).alias(f"prev{ahead}_{c}") for c in VALUE_COLUMNS)
+        )
+        out = out.join(known, ["station", "date"])
+    return out.select(*FEATURE_ROW_COLUMNS)
+
+
+def features_known_on_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Collect training rows from the JSON topic as a forecaster would have seen them, and store them."""
+    run = run_folder(spark, "features_known_on_day")
+    history = materialize(report_revisions(spark, folder), f"{run}/revisions")
+    return materialize(features_as_known(history), f"{run}/features")
+
+
 def outdated_predictions(predictions: DataFrame, history: DataFrame) -> DataFrame:
     """Predictions whose two following days read differently now than when they were written.
 

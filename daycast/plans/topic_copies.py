@@ -123,3 +123,26 @@ def backfill_json_topic(spark: SparkSession, folder: str) -> DataFrame:
     found = missing_json_reports(tables.json_messages(spark, folder), tables.proto_messages(spark, folder))
     messages = json_messages_of(found).withColumns({"topic": F.lit(JSON_TOPIC), "partition_id": key_partition(F.col("key"))})
     return decode_json_messages(materialize(messages.select(*MESSAGE_COLUMNS), f"{run}/topic"))
+
+
+def rekeyed(messages: DataFrame) -> DataFrame:
+    """JSON messages keyed by the station that they report, with new log positions in order of arrival.
+
+    A message without a station keeps its key. New offsets come from one range sort of all
+    messages: they increase in the order of arrival (then of the old position) and have gaps.
+    """
+    order = ["arrived_at", "old_partition_id", "old_log_offset"]
+    named = messages.withColumnsRenamed({"partition_id": "old_partition_id", "log_offset": "old_log_offset", "key": "old_key"})
+    decoded = decode_json_messages(named, keep=("topic", "old_key", "value", *order))
+    key = F.coalesce(F.encode("station", "UTF-8"), F.col("old_key"))
+    return decoded.select("topic", key.alias("key"), "value", *order).orderBy(*order).select(
+        "topic",
+        key_partition(F.col("key")).alias("partition_id"),
+        F.monotonically_increasing_id().alias("log_offset"),
+        "key", "value", *order,
+    )
+
+
+def rekey_json_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the JSON topic again so that all reports of a station share a partition, in order."""
+    return materialize(rekeyed(tables.json_messages(spark, folder)), f"{run_folder(spark, 'rekey_json_topic')}/topic")

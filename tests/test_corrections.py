@@ -94,3 +94,20 @@ def test_rescored_are_the_predictions_whose_readings_changed(spark, sf0001, scra
     current = table.read(spark).select("station", "year", "month", "day", "prediction")
     assert_same_bag(spark_rows(current)[1], want)
     assert corrections.rescore(table, history, model, f"{scratch}/second").count() == 0
+
+
+def test_features_hold_what_was_known_at_noon(spark, odd_dir):
+    messages = _messages(spark, odd_dir)
+    zone = next(iter(messages.values()))[0][0].tzinfo
+    expected = []
+    for (station, date), own in messages.items():
+        noon = dt.datetime(date.year, date.month, date.day, 12, tzinfo=zone)
+        before = [messages.get((station, date - dt.timedelta(back)), []) for back in (1, 2)]
+        known = [next((m[3] for m in reversed(day) if m[0] <= noon), None) for day in before]
+        if None not in known:
+            expected.append((station, date, *own[-1][3], date.year, date.month, date.day, *known[0], *known[1]))
+    got = spark_rows(corrections.features_known_on_day(spark, odd_dir))[1]
+    assert expected
+    assert_same_bag(got, expected)
+    # Some readings came, or changed, only after the day had begun.
+    assert set(r[:2] for r in got) < set(r[:2] for r in spark_rows(topics.log_features_past(spark, odd_dir))[1])

@@ -7,6 +7,7 @@ import unicodedata
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from daycast.operators import modeling as ml
 from daycast.plans import forecasts, history, topics
@@ -80,3 +81,61 @@ def test_station_map_lists_every_spelling(spark, odd_dir):
     grouped = got.groupBy("canonical").agg({"written": "count", "reports": "sum"}).where("`count(written)` > 1")
     variants = topics.station_name_variants(spark, odd_dir).select("canonical", "variants", "rows")
     assert_same_bag(spark_rows(grouped.select("canonical", "count(written)", "sum(reports)"))[1], spark_rows(variants)[1])
+
+
+def test_compared_models_share_their_rows_and_the_best_is_saved(spark, scratch):
+    """Rain follows warm days, more surely the warmer: no tree of a few steps says so as well as a slope."""
+    random, rows = np.random.default_rng(5), []
+    for k in range(4000):
+        warm = float(random.normal())
+        rows.append((2001, k % 12 + 1, 1, warm, k % 2, 0.0, 0, int(random.random() < 1 / (1 + np.exp(-4 * warm))), "train" if k % 5 else "test"))
+    frame = spark.createDataFrame(rows, f"{ROW}, side string")
+    got = forecasts.compare_classifiers(spark, frame, f"{scratch}/model").collect()
+    assert [r.model for r in got] == ["decision_tree", "gradient_boosted_trees", "logistic_regression", "random_forest"]
+    assert {(r.train_rows, r.test_rows) for r in got} == {(3200, 800)}
+    (best,) = [r for r in got if r.chosen]
+    assert best.model == "logistic_regression" and best.brier == min(r.brier for r in got)
+    scored = ml.load_model(f"{scratch}/model").transform(frame.where("side = 'test'")).collect()
+    assert best.accuracy == pytest.approx(np.mean([r.prediction == r.raining for r in scored]))
+    assert best.brier == pytest.approx(np.mean([(r.probability[1] - r.raining) ** 2 for r in scored]))
+
+
+def _plain_outlook(rows: list[tuple]) -> list[tuple]:
+    own = defaultdict(dict)
+    for station, date, raining in rows:
+        own[station][date] = raining
+    pairs = [(s, d + DAY, r, days[d + DAY]) for s, days in own.items() for d, r in days.items() if d + DAY in days]
+
+    def share(first: int, second: int, *tests) -> float:
+        for test in tests:
+            seen = [p[3] == second for p in pairs if p[2] == first and test(p)]
+            if seen:
+                return sum(seen) / len(seen)
+        return 0.0
+
+    out = []
+    for station, days in own.items():
+        last = max(days)
+        chance, here = float(days[last]), lambda p, s=station: p[0] == s
+        stop = share(1, 0, here, lambda p: True)
+        for k in range(1, 8):
+            date = last + k * DAY
+            month = lambda p, m=date.month: p[1].month == m
+            chance = chance * (1 - stop) + (1 - chance) * share(0, 1, lambda p: here(p) and month(p), month)
+            out.append((station, k, date, chance))
+    return out
+
+
+DAY = dt.timedelta(1)
+
+
+def test_outlook_follows_how_often_rain_starts_and_stops(spark, odd_dir):
+    random = np.random.default_rng(9)
+    rows = [(s, dt.date(2020, 1, 1) + k * DAY, int(random.random() < 0.4)) for s in "ABC" for k in range(0, 400, 1) if random.random() < 0.9]
+    rows += [("new", dt.date(2021, 1, 30), 1), ("dry", dt.date(2020, 5, 1), 0), ("dry", dt.date(2020, 5, 2), 0)]
+    frame = spark.createDataFrame(rows, "station string, date date, raining int")
+    assert_same_bag(spark_rows(forecasts.rain_outlook(frame))[1], _plain_outlook(rows))
+    alone = spark.createDataFrame(rows[-3:-2], "station string, date date, raining int")
+    assert [r.rain_chance for r in forecasts.rain_outlook(alone).collect()] == [1.0] * 7
+    merged = history.merged_history(spark, odd_dir).where("raining IN (0, 1)").select("station", "date", "raining")
+    assert_same_bag(spark_rows(forecasts.week_rain_outlook(spark, odd_dir))[1], _plain_outlook(spark_rows(merged)[1]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -250,3 +251,30 @@ def test_unscorable_feature_report(spark, folder):
                         v[2 + checks.index(True)] += 1
     want = [(y, m, *v) for (y, m), v in per.items()]
     assert_same_bag([tuple(r) for r in predictions.unscorable_feature_report(spark, folder).collect()], want)
+
+
+def test_sensor_fault_screen(spark, folder):
+    merged = list(_merged(folder))
+    finite = lambda x: x is not None and math.isfinite(x)
+    groups = defaultdict(list)
+    for r in merged:
+        if finite(r[2]):
+            groups[r[0], r[1].month].append(r[2])
+    want = []
+    for r in merged:
+        own = groups.get((r[0], r[1].month))
+        normal = statistics.median(own) if own else None
+        missing = r[2] is None or math.isnan(r[2])
+        fault = not missing and (not finite(r[2]) or abs(r[2] - normal) > 50)
+        want.append((*r[:4], normal, "missing" if missing else "fault" if fault else "ok"))
+    got = [tuple(r) for r in history.sensor_fault_screen(spark, folder).collect()]
+    assert {"missing", "fault", "ok"} == {r[-1] for r in want}
+    assert_same_bag(got, want)
+
+
+def test_screen_of_readings_without_a_normal(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [("A", day, float("inf"), 0), ("B", day, 10.0, 0), ("B", day + DAY, 110.0, 1), ("B", day + 2 * DAY, 60.0, None)]
+    merged = spark.createDataFrame(rows, "station string, date date, degrees double, raining int")
+    got = {(r.station, r.date.day): (r.normal, r.status) for r in history.screened(merged).collect()}
+    assert got == {("A", 1): (None, "fault"), ("B", 1): (60.0, "ok"), ("B", 2): (60.0, "ok"), ("B", 3): (60.0, "ok")}

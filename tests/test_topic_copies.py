@@ -106,3 +106,25 @@ def test_published_backfill_leaves_nothing_to_find(spark, odd_dir):
     messages = topic_copies.json_messages_of(published)
     both = tables.json_messages(spark, odd_dir).select("key", "value").union(messages.select("key", "value"))
     assert topic_copies.missing_json_reports(both, tables.proto_messages(spark, odd_dir)).count() == 0
+
+
+def test_rekeyed_topic_keeps_messages_and_their_order(spark, odd_dir):
+    old = {(r.topic, r.partition_id, r.log_offset): r for r in tables.json_messages(spark, odd_dir).collect()}
+    keep = ("topic", "partition_id", "log_offset")
+    stations = {tuple(r[:3]): r.station for r in json_reports(spark, odd_dir, keep=keep).collect()}
+    new = topic_copies.rekey_json_topic(spark, odd_dir)
+    rows = new.collect()
+    assert len(rows) == len(old) == len({(r.topic, r.partition_id, r.log_offset) for r in rows})
+    places: dict = {}
+    for r in sorted(rows, key=lambda r: (r.arrived_at, r.old_partition_id, r.old_log_offset)):
+        at = (r.topic, r.old_partition_id, r.old_log_offset)
+        own, station = old[at], stations[at]
+        assert (r.value, r.arrived_at) == (own.value, own.arrived_at)
+        assert r.key == (own.key if station is None else station.encode())
+        assert 0 <= r.partition_id <= 3 and r.log_offset >= 0
+        if r.key is not None:
+            partition, before = places.get(bytes(r.key), (r.partition_id, -1))
+            assert partition == r.partition_id and before < r.log_offset
+            places[bytes(r.key)] = (partition, r.log_offset)
+    latest = latest_reports(topic_copies.decode_json_messages(new, keep=("arrived_at", "partition_id", "log_offset")))
+    assert_same_bag(spark_rows(latest)[1], spark_rows(topics.latest_report_per_day(spark, odd_dir))[1])
