@@ -1,26 +1,35 @@
 """Publishing reports as keyed topic messages (the producer, as Spark jobs).
 
-A topic is stored as a Parquet folder of envelope rows partitioned by topic.
-In production the same envelope DataFrame goes to ``write.format("kafka")``
-with the broker options; the envelope (topic, key, value, partition) is what
-both writers take.
+A topic is stored as a folder of envelope rows partitioned by topic, in any file
+format. :func:`topic_messages` gives the same rows for a message broker, to which
+``Storage("kafka", options=...)`` writes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daycast.functions.json_reports import encode_json_report
 from daycast.functions.proto_reports import encode_proto_report
 from daycast.functions.validation import is_publishable
 from daycast.sources import tables
+from daycast.sources.storage import Storage
 from daycast.workspace import materialize, run_folder
 
 JSON_TOPIC = "reports-json"
 PROTO_TOPIC = "reports-pb"
 TOPIC_PARTITIONS = 4
-MESSAGE_COLUMNS = ["topic", "key", "value", "partition_id"]
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("partition_id", T.IntegerType()),
+    ]
+)
+MESSAGE_COLUMNS = MESSAGE_SCHEMA.names
 
 
 def station_key(station) -> Column:
@@ -115,17 +124,18 @@ def set_aside(invalid: DataFrame, rows_path: str, count_path: str) -> None:
     rows.agg(F.count("*").alias("rejected_rows")).write.mode("overwrite").parquet(count_path)
 
 
-def publish_report_topics(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+def publish_report_topics(spark: SparkSession, folder: str, run: str | None = None,
+                          target: Storage = Storage("parquet")) -> DataFrame:
     """Publish every valid archive report to the JSON and protobuf topics in one write, below ``run``.
 
     Invalid rows are written aside to ``rejected`` and counted in ``rejected_counts``; the messages go to
-    ``topics``, partitioned by topic. The result is read back from the written
-    topics.
+    ``topics``, partitioned by topic, in the format of ``target``. The result is read back
+    from the written topics.
     """
     out = run or run_folder(spark, "publish_report_topics")
     archive = tables.report_archive(spark, folder)
     valid, invalid = split_publishable(archive)
     set_aside(invalid, f"{out}/rejected", f"{out}/rejected_counts")
-    topic_messages(valid).write.partitionBy("topic").parquet(f"{out}/topics")
-    return spark.read.parquet(f"{out}/topics").select(*MESSAGE_COLUMNS)
-
+    written = Storage(target.format, f"{out}/topics", target.options)
+    written.write(topic_messages(valid), "topic")
+    return written.read(spark, MESSAGE_SCHEMA)

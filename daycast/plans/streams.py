@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from daycast.operators.keyed import MESSAGE_PRECEDENCE
 from daycast.plans.inputs import decode_json_messages, decode_proto_messages
 from daycast.plans.jobs import topic_feature_stream
-from daycast.plans.publish import MESSAGE_COLUMNS, set_aside, split_publishable, topic_messages
+from daycast.plans.publish import MESSAGE_SCHEMA, set_aside, split_publishable, topic_messages
 from daycast.sources import tables
 from daycast.sources.keyed_table import KeyedTable
 from daycast.sources.schemas import (
@@ -29,6 +29,7 @@ from daycast.sources.schemas import (
     FEATURE_ROW_SCHEMA,
     PREDICTION_WRITES_SCHEMA,
 )
+from daycast.sources.storage import Storage
 from daycast.streaming import io
 from daycast.streaming.joins import day_start_ts
 from daycast.workspace import run_folder
@@ -357,22 +358,21 @@ def stream_rain_alerts(spark: SparkSession, folder: str, run: str | None = None,
     )
 
 
-def publish_stream(spark: SparkSession, archive_path: str, run: str,
-                   max_files: int | None = None) -> DataFrame:
+def publish_stream(spark: SparkSession, archive_path: str, run: str, max_files: int | None = None,
+                   target: Storage = Storage("parquet")) -> DataFrame:
     """Publish a report stream to both topics; invalid rows are set aside per micro-batch.
 
     Each micro-batch writes into folders named by its batch id, overwriting
     them when a batch is replayed after a restart, so every message is
-    published once.
+    published once. ``target`` gives the format and options of the topics.
     """
     reports = io.table_stream(spark, archive_path, ARCHIVE_SCHEMA, max_files)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = split_publishable(batch)
         set_aside(invalid, io.batch_folder(f"{run}/rejected", batch_id), io.batch_folder(f"{run}/rejected_counts", batch_id))
-        topic_messages(valid).write.mode("overwrite").partitionBy("topic").parquet(
-            io.batch_folder(f"{run}/topics", batch_id)
-        )
+        own = Storage(target.format, io.batch_folder(f"{run}/topics", batch_id), target.options)
+        own.write(topic_messages(valid), "topic", mode="overwrite")
 
     writer = (
         reports.writeStream.outputMode("append")
@@ -380,7 +380,7 @@ def publish_stream(spark: SparkSession, archive_path: str, run: str,
         .foreachBatch(publish)
     )
     io.run_until_drained(writer, spark)
-    return spark.read.parquet(f"{run}/topics").select(*MESSAGE_COLUMNS)
+    return Storage(target.format, f"{run}/topics", target.options).read(spark, MESSAGE_SCHEMA)
 
 
 def stream_publish_topics(spark: SparkSession, folder: str, run: str | None = None,
@@ -412,4 +412,3 @@ def timed_stream_run(spark: SparkSession, folder: str) -> DataFrame:
     return timed_decode_run(
         spark, tables.table_path(folder, tables.JSON_TOPIC), run_folder(spark, "timed_stream_run")
     )
-

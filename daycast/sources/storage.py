@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,10 +23,6 @@ class Storage:
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def at(self, name: str) -> "Storage":
-        """The same storage, one folder down."""
-        return replace(self, path=f"{self.path}/{name}")
-
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """All rows, with the columns of ``schema``."""
         reader = spark.read.format(self.format).options(**self.options)
@@ -34,6 +30,10 @@ class Storage:
             return reader.load().withColumnsRenamed(BROKER_COLUMNS).select(*schema.names)
         return reader.schema(schema).load(self.path).select(*schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``; what is there stays."""
-        rows.write.format(self.format).options(**self.options).mode("append").save(self.path)
+    def write(self, rows: DataFrame, *partition_by: str, mode: str = "error") -> None:
+        """Write ``rows``: to new files, in folders by ``partition_by``, or to the service."""
+        writer = rows.write.format(self.format).options(**self.options)
+        if self.path is None:
+            writer.mode("append").save()
+        else:
+            writer.mode(mode).partitionBy(*partition_by).save(self.path)

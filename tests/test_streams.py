@@ -126,17 +126,19 @@ def test_rain_alerts_and_publish_streams(spark, odd_dir, scratch):
 @pytest.mark.parametrize("streaming", [False, True])
 def test_rejected_reports_are_set_aside_and_counted(spark, odd_dir, scratch, streaming):
     from daycast.plans import publish
+    from daycast.sources.storage import Storage
 
     run, path = os.path.join(scratch, "run"), os.path.join(odd_dir, "report_archive.parquet")
     if streaming:
         _land(path, os.path.join(scratch, "archive"), 3, "date")
-        published = streams.publish_stream(spark, os.path.join(scratch, "archive"), run, max_files=1)
+        published = streams.publish_stream(spark, os.path.join(scratch, "archive"), run, 1, Storage("orc"))
     else:
-        published = publish.publish_report_topics(spark, odd_dir, run)
+        published = publish.publish_report_topics(spark, odd_dir, run, Storage("orc"))
     rows = pq.read_table(path).to_pylist()
     ok = lambda r: None not in r.values() and math.isfinite(r["degrees"]) and r["raining"] in (0, 1)
     rejected = [tuple(r.values()) for r in rows if not ok(r)]
     assert rejected and published.count() == 2 * (len(rows) - len(rejected))
+    assert_same_bag(_rows(published), _rows(publish.publish_report_topics(spark, odd_dir)))
     held = spark.read.parquet(f"{run}/rejected").select(*rows[0])
     assert_same_bag(_rows(held), rejected)
     counts = [r["rejected_rows"] for r in spark.read.parquet(f"{run}/rejected_counts").collect()]
