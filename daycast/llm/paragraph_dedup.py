@@ -114,7 +114,7 @@ def _banded(bands: int, rows: int):
                     mixed = values * factor
                     mixed = (mixed ^ (mixed >> np.uint64(29))) * factor
                     bucket = bucket * odd[0] + np.minimum.reduceat(mixed, starts)
-                yield pd.DataFrame({"node": batch["node"], "bucket": bucket.view(np.int64)})
+                yield pd.DataFrame({"node": batch["node"], "home": batch["home"], "bucket": bucket.view(np.int64)})
 
     return keys
 
@@ -189,8 +189,13 @@ def repeated_passages(
 
     bands, rows = choose_bands(similarity, recall)
     narrow = distinct.select("node", "shingles")
-    keyed = narrow.mapInPandas(_banded(bands, rows), "node long, bucket long")
-    colliding = crowded(keyed, f"{folder}/buckets")
+    # Overlapping parts of one document collide with each other; only buckets that reach
+    # further matter. A part found in several documents is a home of its own.
+    home = F.when(F.col("first.doc_id") == F.col("last_doc"), F.xxhash64("last_doc")).otherwise(F.xxhash64("node", "last_doc"))
+    keyed = distinct.select("node", home.alias("home"), "shingles").mapInPandas(
+        _banded(bands, rows), "node long, home long, bucket long"
+    )
+    colliding = crowded(keyed, f"{folder}/buckets", "home")
     links = link_in_buckets(
         colliding.join(narrow, "node"), lambda own, other: _similar(own, other, similarity)
     )
