@@ -93,7 +93,7 @@ def _packed(docs: DataFrame) -> DataFrame:
     )
     sequences = packing.write_sequences(packing.pack(pieces, SEQUENCE_TOKENS))
     return packing.read_pieces(sequences).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
