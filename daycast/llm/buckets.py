@@ -13,7 +13,8 @@ from daycast.workspace import materialize
 
 Rows = dict[str, np.ndarray]
 Links = tuple[np.ndarray, np.ndarray]
-_TILE = ["bucket", "low", "high"]
+#: The columns that tell tiles apart.
+TILE = ["bucket", "low", "high"]
 
 
 def crowded(rows: DataFrame, folder: str, home: str | None = None) -> DataFrame:
@@ -33,6 +34,24 @@ def crowded(rows: DataFrame, folder: str, home: str | None = None) -> DataFrame:
     return materialize(rows.join(materialize(sizes, f"{folder}/sizes"), "bucket"), f"{folder}/rows")
 
 
+def deal_tiles(rows: DataFrame, tile_rows: int = 1024) -> DataFrame:
+    """Deal each bucket into shards of about ``tile_rows`` rows, and lay out every pair of shards.
+
+    Adds ``shard``, ``low`` and ``high``; the rows of a tile, which are those of the two shards
+    ``low`` and ``high``, follow each other in one task.
+    """
+    shards = F.ceil(F.col("n") / tile_rows).cast("int")
+    tiles = (
+        rows.withColumn("shard", F.pmod(F.xxhash64("node"), shards).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .withColumns({"low": F.least("shard", "with"), "high": F.greatest("shard", "with")})
+        .drop("n", "with")
+    )
+    # The number of tasks is given, since the work in a tile does not follow its bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(tasks, *TILE).sortWithinPartitions(*TILE)
+
+
 def link_in_buckets(
     rows: DataFrame, compare: Callable[[Rows, Rows], Links], tile_rows: int = 1024
 ) -> DataFrame:
@@ -45,14 +64,6 @@ def link_in_buckets(
     returns the nodes at both ends of what it links; of these, as many links are kept
     as connect the same nodes.
     """
-    shards = F.ceil(F.col("n") / tile_rows).cast("int")
-    tiles = (
-        rows.withColumn("shard", F.pmod(F.xxhash64("node"), shards).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .withColumns({"low": F.least("shard", "with"), "high": F.greatest("shard", "with")})
-        .drop("n", "with")
-    )
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tile in _tiles(batches):
             here = tile["shard"] == tile["low"][0]
@@ -63,13 +74,7 @@ def link_in_buckets(
                 if len(a):
                     yield pd.DataFrame({"a": a, "b": b})
 
-    # The number of tasks is given, since the work in a tile does not follow its bytes.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        tiles.repartition(tasks, *_TILE)
-        .sortWithinPartitions(*_TILE)
-        .mapInPandas(run, "a long, b long")
-    )
+    return deal_tiles(rows, tile_rows).mapInPandas(run, "a long, b long")
 
 
 def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[Rows]:
@@ -82,7 +87,7 @@ def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[Rows]:
         if not len(rows["bucket"]):
             continue
         new = np.zeros(len(rows["bucket"]) - 1, bool)
-        for name in _TILE:
+        for name in TILE:
             new |= rows[name][1:] != rows[name][:-1]
         starts = [0, *(np.flatnonzero(new) + 1).tolist()]
         for a, b in zip(starts, starts[1:], strict=False):

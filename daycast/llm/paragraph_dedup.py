@@ -8,27 +8,30 @@ parts that repeat elsewhere are put together again into passages.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daycast.llm.buckets import Links, Rows, crowded, link_in_buckets
+from daycast.llm.buckets import TILE, crowded, deal_tiles, spanning_links
 from daycast.llm.components import connected_components
-from daycast.llm.shingles import shingle_hashes
 from daycast.workspace import materialize, run_folder
 
 _SHINGLE = 5
 #: Sentences of so many words are also cut inside, at least once in every window of words.
 _LONG = 24
 _WINDOW = 16
-#: Up to so many pairs, comparing sets one by one is quicker than setting up arrays.
-_FEW_PAIRS = 64
+#: Bytes of white space, and those that end a sentence.
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_CLOSING = np.isin(np.arange(256), list(b".!?"))
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: So many words are hashed, so many documents cut, and so many shared shingles compared, at a time.
+_WORDS = 1 << 16
+_DOCUMENTS = 200
+_MEETINGS = 1 << 21
 
 
 def choose_bands(similarity: float, recall: float, most: int = 64) -> tuple[int, int]:
@@ -44,57 +47,94 @@ def choose_bands(similarity: float, recall: float, most: int = 64) -> tuple[int,
     return bands, -rows
 
 
-def paragraphs(text: str | None, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """First word, number of words and shingle hashes of each part of the text.
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread what tells values apart over all their bits."""
+    values = (values ^ (values >> np.uint64(32))) * _FACTOR
+    return values ^ (values >> np.uint64(29))
 
-    Sentences end at line breaks and after words that close one, and each of at least
-    ``least_words`` words is a part. Long ones are also cut at places that their own words
-    choose, since a copy may hold only some of them. From each short piece, a part takes in
-    those that follow until it has ``least_words`` words. So a copy is cut alike whatever
-    stands around it. Hashes are 32 bits each, in order.
+
+def _shingles(letters: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of every five words in a row, for words between these places."""
+    words = [np.zeros(0, np.uint64)]
+    for at in range(0, len(starts), _WORDS):
+        start, length = starts[at : at + _WORDS], (stops - starts)[at : at + _WORDS]
+        offset = np.cumsum(length) - length
+        place = np.arange(length.sum()) - np.repeat(offset, length)
+        powers = np.cumprod(np.full(length.max(), _FACTOR))
+        values = (letters[place + np.repeat(start, length)] + np.uint64(1)) * powers[place]
+        words.append(_mixed(np.add.reduceat(values, offset)))
+    hashes = np.concatenate(words)
+    last = max(len(hashes) - _SHINGLE + 1, 0)
+    return _mixed(sum(hashes[k : k + last] * _FACTOR ** np.uint64(k) for k in range(_SHINGLE)))
+
+
+def cut_parts(texts: list[str | None], least_words: int) -> tuple[np.ndarray, ...]:
+    """Cut all texts into parts; words are numbered through all of them.
+
+    Returns the hashes of all shingles, the first word of each text, and each part's text,
+    first word and end.
+
+    Sentences end at line breaks and after words that close one. Long ones are parts, and
+    are also cut at places that their own words choose, since a copy may hold only some of
+    them. From each piece between two cuts, a part takes in those that follow until it has
+    ``least_words`` words. So a copy is cut alike whatever stands around it.
     """
-    words: list[bytes] = []
-    ends = [0]
-    for line in (text or "").encode().lower().split(b"\n"):
-        own = line.split()
-        ends += [len(words) + k for k, word in enumerate(own, 1) if word[-1] in b".!?"]
-        words += own
-        ends.append(len(words))
-    hashes = shingle_hashes(words, _SHINGLE).astype("<u4")
-
-    def part(start: int, end: int) -> tuple[int, int, bytes]:
-        return start, end - start, hashes[start : end - _SHINGLE + 1].tobytes()
-
-    waiting: deque[int] = deque()
-    for first, last in pairwise(ends):
-        cuts = [first, last]
-        if last - first >= _LONG:
-            yield part(first, last)
-            # The least hash of every window: equal words give equal cuts, none far apart.
-            windows = np.lib.stride_tricks.sliding_window_view(hashes[first : last - _SHINGLE + 1], _WINDOW)
-            least = np.unique(windows.argmin(axis=1) + np.arange(first, first + len(windows)))
-            cuts[1:1] = least[least > first].tolist()
-        for start, end in pairwise(cuts):
-            if end > start:
-                waiting.append(start)
-            while waiting and end - waiting[0] >= least_words:
-                yield part(waiting.popleft(), end)
+    coded = [(text or "").encode() for text in texts]
+    letters = np.frombuffer(b"\n".join(coded).lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[letters], prepend=True, append=True))
+    starts, stops = edges[::2], edges[1::2]
+    hashes = _shingles(letters, starts, stops)
+    closed = np.flatnonzero(_CLOSING[letters[stops - 1]]) + 1
+    lines = np.searchsorted(starts, np.flatnonzero(letters == ord("\n")))
+    cuts = np.unique(np.concatenate([[0], closed, lines, [len(starts)]]))
+    first, last = cuts[:-1], cuts[1:]
+    long = last - first >= _LONG
+    if long.any():
+        # The least hash of every window: equal words give equal cuts, none far apart.
+        windows = np.lib.stride_tricks.sliding_window_view(hashes, _WINDOW)
+        at = np.arange(len(windows))
+        sentence = np.searchsorted(last, at, "right")
+        inside = long[sentence] & (at + _WINDOW <= last[sentence] - _SHINGLE + 1)
+        cuts = np.union1d(cuts, (at + windows.argmin(axis=1))[inside])
+    end = np.searchsorted(cuts, cuts + least_words)
+    whole = end < len(cuts)
+    start, end = np.append(cuts[whole], first[long]), np.append(cuts[end[whole]], last[long])
+
+    sizes = np.array([len(text) + 1 for text in coded])
+    begins = np.searchsorted(starts, np.cumsum(sizes) - sizes)
+    text = np.searchsorted(begins, start, "right") - 1
+    within = end <= np.append(begins, len(starts))[text + 1]
+    return hashes, begins, text[within], start[within], end[within]
 
 
 def _parts(docs: DataFrame, least_words: int, with_shingles: bool) -> DataFrame:
+    """The parts of all documents; ``node`` is a hash of a part's shingles.
+
+    Shingles are 32 bits each, in order.
+    """
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (key, start, words, xxhash.xxh3_128_digest(shingles), shingles if with_shingles else None)
-                for key, text in zip(batch["doc_id"], batch["text"], strict=True)
-                for start, words, shingles in paragraphs(text, least_words)
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "first_word", "n_words", "digest", "shingles"])
-
-    parts = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, first_word int, n_words int, digest binary, shingles binary"
-    )
-    return parts if with_shingles else parts.drop("shingles")
+            for at in range(0, len(batch), _DOCUMENTS):
+                yield rows(batch[at : at + _DOCUMENTS])
+
+    def rows(some: pd.DataFrame) -> pd.DataFrame:
+        hashes, begins, text, start, end = cut_parts(some["text"].tolist(), least_words)
+        sums = np.append(np.uint64(0), np.cumsum(hashes))
+        last = end - _SHINGLE + 1
+        found = pd.DataFrame({
+            "doc_id": some["doc_id"].to_numpy()[text],
+            "first_word": start - begins[text],
+            "n_words": end - start,
+            "node": (sums[last] - sums[start]).view(np.int64),
+        })
+        if with_shingles:
+            short = hashes.astype("<u4").tobytes()
+            found["shingles"] = [short[4 * a : 4 * b] for a, b in zip(start.tolist(), last.tolist(), strict=True)]
+        return found
+
+    columns = "doc_id long, first_word int, n_words int, node long" + ", shingles binary" * with_shingles
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(cut, columns)
 
 
 def _banded(bands: int, rows: int):
@@ -119,36 +159,60 @@ def _banded(bands: int, rows: int):
     return keys
 
 
-def _similar(own: Rows, other: Rows, least: float) -> Links:
-    """Links between paragraphs whose shingle sets have a Jaccard similarity of at least ``least``."""
-    if len(own["node"]) * len(other["node"]) <= _FEW_PAIRS:
-        sides = [[set(np.frombuffer(x, "<u4").tolist()) for x in rows["shingles"]] for rows in (own, other)]
-        close = [
-            (a, b)
-            for a, x in zip(own["node"], sides[0], strict=True)
-            for b, y in zip(other["node"], sides[1], strict=True)
-            if a != b and len(x & y) >= least * len(x | y)
-        ]
-        return np.array([a for a, _ in close], np.int64), np.array([b for _, b in close], np.int64)
-    here, there = ([np.unique(np.frombuffer(x, "<u4")) for x in rows["shingles"]] for rows in (own, other))
-    places = np.unique(np.concatenate(here + there), return_inverse=True)[1]
-    sizes = [np.array([len(x) for x in side]) for side in (here, there)]
-    owners = np.repeat(np.arange(len(here) + len(there)), np.concatenate(sizes))
-    found = []
-    # Rows that share a shingle are met by going through the shingles, not through all pairs.
-    order = np.lexsort((owners, places))
-    places, owners = places[order], owners[order]
-    split = len(here)
-    for group in np.split(owners, np.flatnonzero(np.diff(places)) + 1):
-        at = np.searchsorted(group, split)
-        if at and at < len(group):
-            found.append((group[:at, None] * len(there) + (group[at:] - split)[None]).ravel())
-    if not found:
-        return own["node"][:0], own["node"][:0]
-    pairs, shared = np.unique(np.concatenate(found), return_counts=True)
-    i, j = np.divmod(pairs, len(there))
-    close = shared >= least * (sizes[0][i] + sizes[1][j] - shared)
-    return own["node"][i[close]], other["node"][j[close]]
+def _similar(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
+    """Links between the parts in each tile, all tiles of a batch at once."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        rows = pd.concat([*rest, batch], ignore_index=True)
+        if len(rows):
+            tile = rows.groupby(TILE, sort=False).ngroup().to_numpy()
+            # The last tile may go on in the next batch.
+            ended = tile < tile[-1]
+            yield _links(rows[ended], tile[ended], least)
+            rest = [rows[~ended]]
+    for rows in rest:
+        yield _links(rows, np.zeros(len(rows), np.int64), least)
+
+
+def _links(rows: pd.DataFrame, tile: np.ndarray, least: float) -> pd.DataFrame:
+    """Links between rows of a tile whose shingle sets have a Jaccard similarity of at least ``least``.
+
+    Rows meet by way of the shingles that they share, and so often as they share one.
+    """
+    node = rows["node"].to_numpy()
+    across = (rows["low"] != rows["high"]).to_numpy()
+    second = across & (rows["shard"] == rows["high"]).to_numpy()
+    lengths = rows["shingles"].map(len).to_numpy(np.int64) // 4
+    values = np.frombuffer(b"".join(rows["shingles"]), "<u4").astype(np.uint64)
+    # Each set's members once, as the row's number in front of the shingle.
+    members = np.unique((np.repeat(np.arange(len(rows), dtype=np.uint64), lengths) << np.uint64(32)) | values)
+    row, value = (members >> np.uint64(32)).astype(np.int64), members & np.uint64(0xFFFFFFFF)
+    size = np.bincount(row, minlength=len(rows))
+
+    order = np.lexsort((second[row], value, tile[row]))
+    row, value = row[order], value[order]
+    new = np.append(True, (value[1:] != value[:-1]) | (tile[row[1:]] != tile[row[:-1]]))[: len(row)]
+    group = np.cumsum(new) - 1
+    end = np.append(np.flatnonzero(new)[1:], len(row))[group]
+    # Within a shard, a row meets those after it; of two shards, the first meets the second.
+    other = np.bincount(group, second[row]).astype(np.int64)[group]
+    begin = np.where(across[row], np.where(second[row], end, end - other), np.arange(len(row)) + 1)
+
+    by_row = np.argsort(row, kind="stable")
+    left, begin, count = row[by_row], begin[by_row], (end - begin)[by_row]
+    before = np.cumsum(count) - count
+    # Blocks of whole rows, each with about as many meetings as memory allows.
+    block = (before // _MEETINGS)[np.searchsorted(left, left)]
+    found = [(node[:0], node[:0])]
+    for a, b in pairwise([*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(left)]):
+        own, n = np.repeat(left[a:b], count[a:b]), count[a:b]
+        met = row[np.arange(len(own)) + np.repeat(begin[a:b] - np.cumsum(n) + n, n)]
+        pairs, shared = np.unique(own * len(rows) + met, return_counts=True)
+        i, j = np.divmod(pairs, len(rows))
+        close = shared >= least * (size[i] + size[j] - shared)
+        found.append(spanning_links(node[i[close]], node[j[close]]))
+    a, b = spanning_links(*(np.concatenate(ends) for ends in zip(*found, strict=True)))
+    return pd.DataFrame({"a": a, "b": b})
 
 
 def repeated_passages(
@@ -175,40 +239,33 @@ def repeated_passages(
     one document. Other columns are ignored.
     """
     folder = run_folder(docs.sparkSession, "paragraphs")
-    distinct = (
-        _parts(docs, least_part, True)
-        .groupBy("digest")
-        .agg(
-            F.min(F.struct("doc_id", "first_word")).alias("first"),
-            F.max("doc_id").alias("last_doc"),
-            F.any_value("shingles").alias("shingles"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    distinct = _parts(docs, least_part, True).groupBy("node").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.any_value("shingles").alias("shingles")
     )
     distinct = materialize(distinct, f"{folder}/distinct")
 
     bands, rows = choose_bands(similarity, recall)
-    narrow = distinct.select("node", "shingles")
     # Overlapping parts of one document collide with each other; only buckets that reach
     # further matter. A part found in several documents is a home of its own.
-    home = F.when(F.col("first.doc_id") == F.col("last_doc"), F.xxhash64("last_doc")).otherwise(F.xxhash64("node", "last_doc"))
+    home = F.when(F.col("first_doc") == F.col("last_doc"), F.xxhash64("last_doc")).otherwise(F.xxhash64("node", "last_doc"))
     keyed = distinct.select("node", home.alias("home"), "shingles").mapInPandas(
         _banded(bands, rows), "node long, home long, bucket long"
     )
-    colliding = crowded(keyed, f"{folder}/buckets", "home")
-    links = link_in_buckets(
-        colliding.join(narrow, "node"), lambda own, other: _similar(own, other, similarity)
-    )
-    known = distinct.select("node", "digest", "first", "last_doc")
-    known = known.join(connected_components(links), "node", "left").withColumn(
-        "component_id", F.coalesce("component", "node")
+    colliding = crowded(keyed, f"{folder}/buckets", "home").join(distinct.select("node", "shingles"), "node")
+    links = deal_tiles(colliding).mapInPandas(lambda batches: _similar(batches, similarity), "a long, b long")
+    # All others are in one document and like no other part.
+    known = (
+        distinct.drop("shingles")
+        .join(connected_components(links), "node", "left")
+        .where("component IS NOT NULL OR first_doc < last_doc")
+        .withColumn("component_id", F.coalesce("component", "node"))
     )
     known = materialize(known.drop("component"), f"{folder}/components")
-    spread = known.groupBy("component_id").agg(F.min("first").alias("origin"), F.max("last_doc").alias("last_doc"))
-    spread = materialize(spread.where("origin.doc_id < last_doc").drop("last_doc"), f"{folder}/spread")
-    repeats = materialize(known.select("digest", "component_id").join(spread, "component_id"), f"{folder}/repeats")
+    spread = known.groupBy("component_id").agg(F.min("first_doc").alias("origin"), F.max("last_doc").alias("last_doc"))
+    spread = spread.where("origin < last_doc").drop("last_doc")
+    repeats = materialize(known.select("node", "component_id").join(spread, "component_id"), f"{folder}/repeats")
 
-    parts = _parts(docs, least_part, False).join(repeats, "digest")
+    parts = _parts(docs, least_part, False).join(repeats, "node")
     return _passages(_first_marked(parts.repartition("doc_id")), least_part, least_passage)
 
 
@@ -222,7 +279,7 @@ def _first_marked(parts: DataFrame) -> DataFrame:
     return (
         parts.withColumn("end", F.col("first_word") + F.col("n_words"))
         .withColumn("again", F.when(F.col("first_word") >= reached, 1).otherwise(0))
-        .withColumn("first", (F.col("doc_id") == F.col("origin.doc_id")) & (F.sum("again").over(in_order) == 0))
+        .withColumn("first", (F.col("doc_id") == F.col("origin")) & (F.sum("again").over(in_order) == 0))
     )
 
 
