@@ -9,11 +9,12 @@ parts that repeat elsewhere are put together again into passages.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daycast.llm.buckets import TILE, crowded, deal_tiles, spanning_links
@@ -215,29 +216,23 @@ def _links(rows: pd.DataFrame, tile: np.ndarray, least: float) -> pd.DataFrame:
     return pd.DataFrame({"a": a, "b": b})
 
 
-def repeated_passages(
-    docs: DataFrame,
-    similarity: float = 0.8,
-    recall: float = 0.99,
-    least_part: int = 8,
-    least_passage: int = 20,
-) -> DataFrame:
-    """Find passages that two or more documents share, and mark all but the first for removal.
-
-    Parts of at least ``least_part`` words are alike if the Jaccard similarity of their
-    five-word shingles reaches ``similarity``; alike parts form components. Parts of a
-    component that spans documents are put together if fewer than ``least_part`` words lie
-    between them, and count from ``least_passage`` words on, so that single common lines
-    do not. A passage has a row for each stretch that goes as a whole, and for each of
-    ``least_passage`` words or more that stays. Returns
-    ``doc_id``, ``first_word`` and ``n_words`` (as words between white space),
-    ``component_id`` (a number for the stretch's first part) and ``removed``, false for
-    all words in a component's first occurrence by ``doc_id``, so that one copy stays.
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete an execution's shuffle files as soon as its result is written.
 
-    Null, empty and short texts have no passages. Rows without a ``doc_id`` are passed
-    over, since nothing could be removed from them by name; rows that share one count as
-    one document. Other columns are ignored.
+    Every step reads the written table of the one before it, so nothing needs them again.
     """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _repeated_parts(docs: DataFrame, similarity: float, recall: float, least_part: int) -> DataFrame:
+    """Each ``node`` of a component that spans documents, with the first of these as ``origin``."""
     folder = run_folder(docs.sparkSession, "paragraphs")
     distinct = _parts(docs, least_part, True).groupBy("node").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.any_value("shingles").alias("shingles")
@@ -263,8 +258,34 @@ def repeated_passages(
     known = materialize(known.drop("component"), f"{folder}/components")
     spread = known.groupBy("component_id").agg(F.min("first_doc").alias("origin"), F.max("last_doc").alias("last_doc"))
     spread = spread.where("origin < last_doc").drop("last_doc")
-    repeats = materialize(known.select("node", "component_id").join(spread, "component_id"), f"{folder}/repeats")
+    return materialize(known.select("node", "component_id").join(spread, "component_id"), f"{folder}/repeats")
+
 
+def repeated_passages(
+    docs: DataFrame,
+    similarity: float = 0.8,
+    recall: float = 0.99,
+    least_part: int = 8,
+    least_passage: int = 20,
+) -> DataFrame:
+    """Find passages that two or more documents share, and mark all but the first for removal.
+
+    Parts of at least ``least_part`` words are alike if the Jaccard similarity of their
+    five-word shingles reaches ``similarity``; alike parts form components. Parts of a
+    component that spans documents are put together if fewer than ``least_part`` words lie
+    between them, and count from ``least_passage`` words on, so that single common lines
+    do not. A passage has a row for each stretch that goes as a whole, and for each of
+    ``least_passage`` words or more that stays. Returns
+    ``doc_id``, ``first_word`` and ``n_words`` (as words between white space),
+    ``component_id`` (a number for the stretch's first part) and ``removed``, false for
+    all words in a component's first occurrence by ``doc_id``, so that one copy stays.
+
+    Null, empty and short texts have no passages. Rows without a ``doc_id`` are passed
+    over, since nothing could be removed from them by name; rows that share one count as
+    one document. Other columns are ignored.
+    """
+    with _shuffles_dropped(docs.sparkSession):
+        repeats = _repeated_parts(docs, similarity, recall, least_part)
     parts = _parts(docs, least_part, False).join(repeats, "node")
     return _passages(_first_marked(parts.repartition("doc_id")), least_part, least_passage)
 
