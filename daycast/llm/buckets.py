@@ -17,20 +17,21 @@ Links = tuple[np.ndarray, np.ndarray]
 TILE = ["bucket", "low", "high"]
 
 
-def crowded(rows: DataFrame, folder: str, home: str | None = None) -> DataFrame:
+def crowded(rows: DataFrame, folder: str, span: tuple[str, str] | None = None) -> DataFrame:
     """The rows whose ``bucket`` holds others as well, with its size as ``n``.
 
-    With ``home``, the name of a long column, only buckets that hold different homes count,
-    and the column is dropped.
+    With ``span``, the names of a row's least and greatest source, only buckets that hold
+    different sources count, and both columns are dropped.
 
     Both the sizes and the result are written under ``folder``, so that a join on
     the bucket reads plain tables and can split the rows of a large one.
     """
-    if home is None:
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = rows.groupBy("bucket")
+    if span is None:
+        sizes = sizes.agg(F.count("*").alias("n")).where("n > 1")
     else:
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min(home).alias("low"), F.max(home).alias("high"))
-        sizes, rows = sizes.where("low < high").drop("low", "high"), rows.drop(home)
+        sizes = sizes.agg(F.count("*").alias("n"), F.min(span[0]).alias("low"), F.max(span[1]).alias("high"))
+        sizes, rows = sizes.where("n > 1 AND low < high").drop("low", "high"), rows.drop(*span)
     return materialize(rows.join(materialize(sizes, f"{folder}/sizes"), "bucket"), f"{folder}/rows")
 
 

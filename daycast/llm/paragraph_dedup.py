@@ -8,6 +8,7 @@ parts that repeat elsewhere are put together again into passages.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -155,7 +156,7 @@ def _banded(bands: int, rows: int):
                     mixed = values * factor
                     mixed = (mixed ^ (mixed >> np.uint64(29))) * factor
                     bucket = bucket * odd[0] + np.minimum.reduceat(mixed, starts)
-                yield pd.DataFrame({"node": batch["node"], "home": batch["home"], "bucket": bucket.view(np.int64)})
+                yield batch[["node", "first_doc", "last_doc"]].assign(bucket=bucket.view(np.int64))
 
     return keys
 
@@ -231,22 +232,30 @@ def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _repeated_parts(docs: DataFrame, similarity: float, recall: float, least_part: int) -> DataFrame:
-    """Each ``node`` of a component that spans documents, with the first of these as ``origin``."""
-    folder = run_folder(docs.sparkSession, "paragraphs")
-    distinct = _parts(docs, least_part, True).groupBy("node").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.any_value("shingles").alias("shingles")
-    )
-    distinct = materialize(distinct, f"{folder}/distinct")
+@contextmanager
+def _stored_by_node(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """Write ``rows`` to ``path``, bucketed so that joins on ``node`` need not shuffle them again.
 
+    Spark knows of the buckets only through its catalog, which names the table meanwhile.
+    """
+    spark = rows.sparkSession
+    name = f"parts_{uuid.uuid4().hex}"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.bucketBy(tasks, "node").option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _repeated_parts(distinct: DataFrame, folder: str, similarity: float, recall: float) -> DataFrame:
+    """Each ``node`` of a component that spans documents, with the first of these as ``origin``."""
     bands, rows = choose_bands(similarity, recall)
     # Overlapping parts of one document collide with each other; only buckets that reach
-    # further matter. A part found in several documents is a home of its own.
-    home = F.when(F.col("first_doc") == F.col("last_doc"), F.xxhash64("last_doc")).otherwise(F.xxhash64("node", "last_doc"))
-    keyed = distinct.select("node", home.alias("home"), "shingles").mapInPandas(
-        _banded(bands, rows), "node long, home long, bucket long"
-    )
-    colliding = crowded(keyed, f"{folder}/buckets", "home").join(distinct.select("node", "shingles"), "node")
+    # further matter.
+    keyed = distinct.mapInPandas(_banded(bands, rows), "node long, first_doc long, last_doc long, bucket long")
+    colliding = crowded(keyed, f"{folder}/buckets", ("first_doc", "last_doc"))
+    colliding = colliding.join(distinct.select("node", "shingles"), "node")
     links = deal_tiles(colliding).mapInPandas(lambda batches: _similar(batches, similarity), "a long, b long")
     # All others are in one document and like no other part.
     known = (
@@ -284,8 +293,12 @@ def repeated_passages(
     over, since nothing could be removed from them by name; rows that share one count as
     one document. Other columns are ignored.
     """
-    with _shuffles_dropped(docs.sparkSession):
-        repeats = _repeated_parts(docs, similarity, recall, least_part)
+    folder = run_folder(docs.sparkSession, "paragraphs")
+    distinct = _parts(docs, least_part, True).groupBy("node").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.any_value("shingles").alias("shingles")
+    )
+    with _shuffles_dropped(docs.sparkSession), _stored_by_node(distinct, f"{folder}/distinct") as stored:
+        repeats = _repeated_parts(stored, folder, similarity, recall)
     parts = _parts(docs, least_part, False).join(repeats, "node")
     return _passages(_first_marked(parts.repartition("doc_id")), least_part, least_passage)
 
