@@ -96,12 +96,12 @@ def stream_proto_decode(spark: SparkSession, folder: str, run: str | None = None
 def feature_join_stream(spark: SparkSession, topic_path: str, run: str, direction: str,
                         lateness_days: int | None, max_files: int | None = None) -> DataFrame:
     rows = topic_feature_stream(spark, topic_path, f"{run}/decoded", direction, lateness_days, max_files)
-    return _drain_to_parquet(spark, rows, run, FEATURE_ROW_SCHEMA, stateful=True)
+    return _drain_to_parquet(spark, rows, run, FEATURE_ROW_SCHEMA)
 
 
 def stream_feature_join_past(spark: SparkSession, folder: str, run: str | None = None,
                              max_files: int | None = None) -> DataFrame:
-    """Backward feature rows by a stream-stream self-join with unbounded state."""
+    """Backward feature rows by a stateful self-join of the stream, however late a report comes."""
     return feature_join_stream(
         spark,
         tables.table_path(folder, tables.JSON_TOPIC),
@@ -114,7 +114,7 @@ def stream_feature_join_past(spark: SparkSession, folder: str, run: str | None =
 
 def stream_feature_join_bounded(spark: SparkSession, folder: str, lateness_days: int = 3,
                                 run: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Backward feature rows with a lateness bound: state is evicted, later reports dropped."""
+    """Backward feature rows with a lateness bound: later reports are dropped, older ones no longer joined."""
     return feature_join_stream(
         spark,
         tables.table_path(folder, tables.JSON_TOPIC),

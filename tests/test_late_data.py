@@ -71,6 +71,21 @@ def test_late_days_and_restarts(spark, scratch, direction, lateness, expected):
     assert _run(spark, scratch, direction, lateness) == expected
 
 
+@pytest.mark.parametrize("lateness,expected", [
+    (None, {(2, 22), (3, 3), (4, 23)}),
+    (3, {(2, 22), (4, 23)}),
+])
+def test_reports_are_joined_as_a_table(spark, scratch, lateness, expected):
+    """Each delivery stores its reports once and the rows that they complete, without a state store."""
+    _run(spark, scratch, "past", lateness)
+    decoded = os.path.join(scratch, f"run-past-{lateness}", "decoded")
+    rows = spark.read.parquet(f"{decoded}/rows")
+    assert {(r.batch, r.date.day) for r in rows.collect()} == expected
+    reports = sorted(r.date.day for r in spark.read.parquet(f"{decoded}/reports").collect())
+    assert reports == sorted(day for days in STEPS for day in days if lateness is None or day != 2)
+    assert not os.path.exists(f"{decoded}/checkpoint/state")
+
+
 @pytest.mark.parametrize("direction,rows", [("past", {10, 11, 12}), ("future", {8, 9, 10})])
 @pytest.mark.parametrize("days_late", [3, 4])
 def test_one_lateness_bound_for_all_three_reports(spark, scratch, direction, rows, days_late):
