@@ -24,7 +24,7 @@ def labelled_archive_rows(spark: SparkSession, folder: str, out: str) -> DataFra
     rows = feat.usable_features(
         feat.feature_rows(tables.report_archive(spark, folder), "past"), FEATURE_COLUMNS, "raining"
     )
-    return materialize(ml.with_side(rows), f"{out}/feature_rows")
+    return ml.store_training_rows(ml.with_side(rows), f"{out}/feature_rows")
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +98,11 @@ def rain_tree_depth_search(spark: SparkSession, folder: str, depths=range(1, 11)
     out = run_folder(spark, "rain_tree_depth_search")
     rows = labelled_archive_rows(spark, folder, out)
     results = []
-    for depth in depths:
-        _, scored = _fit_and_score(rows, "raining", maxDepth=depth)
-        acc = ml.accuracy(scored).select("accuracy").first()["accuracy"]
-        results.append((int(depth), None if acc is None else float(acc)))
+    with ml.small_scans(spark):
+        for depth in depths:
+            _, scored = _fit_and_score(rows, "raining", maxDepth=depth)
+            acc = ml.accuracy(scored).select("accuracy").first()["accuracy"]
+            results.append((int(depth), None if acc is None else float(acc)))
     best = max(results, key=lambda r: (-1.0 if r[1] is None else r[1], -r[0]))[0]
     schema = T.StructType(
         [
@@ -120,8 +121,11 @@ def future_training_rows(features: DataFrame) -> DataFrame:
 
 def train_on_rows(rows: DataFrame, model_path: str) -> DataFrame:
     """Split, fit, save the model and report usable/train/test rows and test accuracy."""
-    sided = ml.with_side(rows)
-    model, scored = _fit_and_score(sided, "raining", model_path=model_path)
+    spark = rows.sparkSession
+    sided = ml.with_side(rows).select("raining", "side", *FEATURE_COLUMNS)
+    sided = ml.store_training_rows(sided, f"{run_folder(spark, 'train_on_rows')}/rows")
+    with ml.small_scans(spark):
+        model, scored = _fit_and_score(sided, "raining", model_path=model_path)
     counts = sided.agg(
         F.count("*").alias("usable_rows"),
         F.sum((F.col("side") == "train").cast("long")).alias("train_rows"),

@@ -76,3 +76,15 @@ def test_train_job_reports_consistent_counts(spark, sf0001):
     keys = usable_features(archive.archive_features_future(spark, sf0001), FEATURE_COLUMNS)
     want = sorted(tuple(r) for r in keys.select(*PREDICTION_KEY).distinct().collect())
     assert sorted(tuple(r) for r in scored.select(*PREDICTION_KEY).collect()) == want
+
+
+def test_training_rows_are_read_in_small_parts(spark, scratch, monkeypatch):
+    """However long the stored table is, a task that fits a model holds few of its rows."""
+    monkeypatch.setattr(ml, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(ml, "_SCAN_BYTES", 4096)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    stored = ml.store_training_rows(spark.range(1000).coalesce(1), f"{scratch}/rows")
+    with ml.small_scans(spark):
+        sizes = stored.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 1000 and max(sizes) <= 100
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
