@@ -12,9 +12,11 @@ of coerced values:
 * ``raining`` must be a JSON integer (``true``, ``1.0`` or ``"1"`` give null);
 * a missing field, JSON null or another JSON type gives null for that field.
 
-The value is parsed once with ``from_json`` into VARIANT fields, so each field's
-JSON type can be checked with ``schema_of_variant`` before it is read. All of it
-runs inside the JVM, in whole-stage code generation where Spark allows.
+Most messages are written plainly: the four fields in the order above, without spaces or
+escapes. One regular expression recognises these, and their fields are cut out of the
+text. Any other value is parsed once with ``from_json`` into VARIANT fields, so each field's
+JSON type can be checked with ``schema_of_variant`` before it is read; this takes several
+times as long and gives the same fields. All of it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -38,6 +40,13 @@ _FLOAT_KINDS = ["FLOAT", "DOUBLE"]
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# A report in its plain form. Numbers that a cast might read otherwise than the JSON parser
+# (long ones, exponents, negative zero) are left to the parser.
+_PLAIN_REPORT = (
+    r'\A\{"date":"[0-9]{4}-[0-9]{2}-[0-9]{2}","station":"[^"\\\x00-\x1f]*+",'
+    r'"degrees":(?:0|-?[1-9][0-9]{0,8})(?:\.[0-9]{1,20})?,"raining":(?:0|-?[1-9][0-9]{0,8})\}\z'
+)
+
 
 def iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text to DATE; null unless it names a real calendar day."""
@@ -90,6 +99,20 @@ def report_fields(parsed: Column) -> Column:
     )
 
 
+def plain_report_fields(value: Column) -> Column:
+    """``struct<station, date, degrees, raining>`` of a plainly written report; null for any other value."""
+    text = value.cast("string")
+    date = F.substring(text, len('{"date":"') + 1, 10).try_cast("date")
+    numbers = F.substring_index(text, '"degrees":', -1)
+    fields = F.struct(
+        F.substring_index(F.substring_index(text, '"', 8), '"', -1).alias("station"),
+        date.alias("date"),
+        F.substring_index(numbers, ",", 1).try_cast("double").alias("degrees"),
+        F.substring_index(F.substring_index(numbers, ":", -1), "}", 1).try_cast("int").alias("raining"),
+    )
+    return F.when(F.is_valid_utf8(text) & text.rlike(_PLAIN_REPORT) & date.isNotNull(), fields)
+
+
 def decode_json_report(value: Column) -> Column:
     """Decode one JSON message value into ``struct<station, date, degrees, raining>``.
 
@@ -102,14 +125,16 @@ def decode_json_report(value: Column) -> Column:
 def decode_json_frame(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus station, date, degrees and raining decoded from ``value``.
 
-    The value is parsed once in its own projection; the fields are then read
-    from the parsed struct inside a one-row ``inline`` generator. The generator
+    Only values that are not written plainly are parsed, once and in a projection of their
+    own; the fields are then read inside a one-row ``inline`` generator. The generator
     keeps later filters on the decoded fields where they are written, so the
     optimizer cannot copy the parse below an exchange (for example the
     round-robin spread of a small scan) or evaluate it twice.
     """
-    parsed = df.select(*keep, parse_json_value(F.col(value)).alias("_parsed"))
-    return parsed.select(*keep, F.inline(F.array(report_fields(F.col("_parsed")))))
+    plain = df.select(*keep, F.col(value).alias("_value"), plain_report_fields(F.col(value)).alias("_plain"))
+    other = F.when(F.col("_plain").isNull(), parse_json_value(F.col("_value")))
+    parsed = plain.select(*keep, "_plain", other.alias("_parsed"))
+    return parsed.select(*keep, F.inline(F.array(F.coalesce("_plain", report_fields(F.col("_parsed"))))))
 
 
 def encode_json_report(

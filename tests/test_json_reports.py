@@ -11,7 +11,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from daycast.functions.json_reports import decode_json_report, encode_json_report, json_is_object
+from daycast.functions.json_reports import (
+    decode_json_frame,
+    decode_json_report,
+    encode_json_report,
+    json_is_object,
+    plain_report_fields,
+)
 from daycast.plans import topics
 from tests.helpers import assert_same_bag
 
@@ -118,3 +124,23 @@ def test_only_one_whole_json_object_is_a_report(spark):
     rows = frame.select("k", json_is_object(F.col("value")).alias("whole"), decode_json_report(F.col("value")).alias("r"))
     got = {r.k: (r.whole, r.r.station) for r in rows.collect()}
     assert got == {k: (k >= len(bad), "A" if k >= len(bad) else None) for k in range(len(values))}
+
+
+def test_plain_reports_are_read_without_the_parser(spark):
+    # All values are made up for the test, the damaged ones too.
+    form = '{"date":"%s","station":"%s","degrees":%s,"raining":%s}'
+    plain = [("2020-02-29", "Å B, {x}: 1", "-12.25", "1"), ("0001-01-01", "", "0", "-3"), ("2020-01-02", "A", "18.77946586632301", "0")]
+    other = [
+        ("2020-02-30", "A", "1.5", "1"), ("2020-01-02", "a\\tb", "1.5", "1"), ("2020-01-02", "A", "-0.0", "1"),
+        ("2020-01-02", "A", "1e3", "1"), ("2020-01-02", "A", "NaN1", "1"), ("2020-01-02", "A", "01", "1"),
+        ("2020-01-02", "A", '"1.5"', "1"), ("2020-01-02", "A", "1.5", "true"), ("2020-01-02", "A", "1.5", "9999999999"),
+        ("2020-01-02", "A", "1.5", '1,"date":5'), ("2020-01-02", "A", "1.5", "1}}"), ("2020-01-02", "A", "1.5", "1} "),
+    ]
+    values = [(form % fields).encode() for fields in plain + other] + [(form % plain[2]).encode().replace(b"A", b"\xff"), None]
+    frame = spark.createDataFrame(list(enumerate(values)), "k int, value binary")
+    read = {r.k for r in frame.where(plain_report_fields(F.col("value")).isNotNull()).collect()}
+    assert read == set(range(len(plain)))
+    # Whichever way a value is read, its fields are the same.
+    parsed = frame.select("k", decode_json_report(F.col("value")).alias("r")).select("k", "r.*")
+    assert_same_bag(decode_json_frame(frame, keep=("k",)).collect(), parsed.collect())
+    assert decode_json_frame(frame, keep=("k",)).where("k < 3").collect()[0][1:] == ("Å B, {x}: 1", dt.date(2020, 2, 29), -12.25, 1)
