@@ -52,39 +52,45 @@ _POSITION = ["topic", "partition_id", "log_offset"]
 DECODED_MESSAGE_SCHEMA = T.StructType(
     [
         *[f for f in ENVELOPE_SCHEMA.fields if f.name != "value"],
-        T.StructField("message_id", T.StringType()),
+        T.StructField("value_digest", T.BinaryType()),
         *REPORT_SCHEMA.fields,
     ]
 )
 
 
 def decoded_message_table(path: str) -> KeyedTable:
-    """One decoded row per log position; ``message_id`` is the same for copies of a message."""
+    """One decoded row per log position; copies of a message share its key and ``value_digest``."""
     return KeyedTable(path, DECODED_MESSAGE_SCHEMA, key=_POSITION, precedence=["arrived_at"])
 
 
+def new_messages(table: KeyedTable, messages: DataFrame) -> DataFrame:
+    """The ``messages`` at log positions that ``table`` does not hold yet.
+
+    While the table is empty these are all of them, which then need not be shuffled.
+    """
+    held = table.read(messages.sparkSession).select(*_POSITION)
+    return messages if held.isEmpty() else messages.join(held, _POSITION, "left_anti")
+
+
 def store_decoded(table: KeyedTable, messages: DataFrame) -> None:
     """Decode the JSON ``messages`` that ``table`` does not hold yet, and add them.
 
     Messages are known by their log position, so only new ones are parsed, and storing the
     same ones again changes nothing.
     """
-    new = messages.join(table.read(messages.sparkSession).select(*_POSITION), _POSITION, "left_anti")
-    # Digests of both, apart: a null key with some value differs from that key with a null value.
-    digests = [F.coalesce(F.sha2(F.col(c), 256), F.lit("")) for c in ("key", "value")]
-    new = new.withColumn("message_id", F.concat_ws(":", *digests))
-    table.merge(decode_json_messages(new, keep=(*_POSITION, "arrived_at", "key", "message_id")))
+    new = new_messages(table, messages).withColumn("value_digest", F.unhex(F.sha2("value", 256)))
+    table.merge(decode_json_messages(new, keep=(*_POSITION, "arrived_at", "key", "value_digest")))
 
 
 def distinct_messages(stored: DataFrame) -> DataFrame:
     """One row per distinct message of a decoded table: its latest copy, the first arrival and the number of copies."""
-    latest = F.max(F.struct(*MESSAGE_PRECEDENCE, "key", *REPORT_COLUMNS)).alias("latest")
+    latest = F.max(F.struct(*MESSAGE_PRECEDENCE, *REPORT_COLUMNS)).alias("latest")
     return (
-        stored.groupBy("topic", "message_id")
+        stored.groupBy("topic", "key", "value_digest")
         .agg(latest, F.min("arrived_at").alias("first_arrived_at"), F.count("*").alias("copies"))
         .select(
             "topic", "latest.partition_id", "latest.log_offset", "latest.arrived_at", "first_arrived_at", "copies",
-            "latest.key", *(f"latest.{c}" for c in REPORT_COLUMNS),
+            "key", *(f"latest.{c}" for c in REPORT_COLUMNS),
         )
     )
 
@@ -96,7 +102,7 @@ def decoded_report_table(spark: SparkSession, folder: str, run: str | None = Non
     the distinct messages are written below its ``reports``.
     """
     run = run or run_folder(spark, "decoded_report_table")
-    table = decoded_message_table(f"{run}/messages").create(spark)
+    table = decoded_message_table(f"{run}/decoded").create(spark)
     store_decoded(table, tables.json_messages(spark, folder))
     return materialize(distinct_messages(table.read(spark)), f"{run}/reports")
 

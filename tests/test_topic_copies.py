@@ -80,6 +80,16 @@ def test_decoded_table_takes_messages_in_any_portions(spark, odd_dir, scratch):
     assert topic_copies.distinct_messages(table.read(spark)).count() == 4
 
 
+def test_an_empty_table_takes_all_messages_without_a_shuffle(spark, scratch):
+    rows = [(b"k", b"{}", "reports", 0, offset, dt.datetime(2020, 1, 2)) for offset in (1, 2)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition_id int, log_offset long, arrived_at timestamp")
+    table = topic_copies.decoded_message_table(f"{scratch}/first").create(spark)
+    first = topic_copies.new_messages(table, messages)
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString() and first.count() == 2
+    topic_copies.store_decoded(table, messages.where("log_offset = 1"))
+    assert [r.log_offset for r in topic_copies.new_messages(table, messages).collect()] == [2]
+
+
 def test_backfill_finds_what_only_the_other_topic_holds(spark):
     """Messages made up for the test: day 1 is on both topics, and JSON lacks or garbles the others."""
     at = lambda hour: dt.datetime(2021, 1, 9, hour)
