@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from daycast.llm import paragraph_dedup
+from daycast.llm import paragraph_dedup, repeated_strings
 from daycast.llm.buckets import TILE
 
 
@@ -67,3 +69,24 @@ def test_texts_are_cut_alike_alone_and_together():
     named = {tuple(words[t][s + k : s + k + 5]): h for t, s, _, own in alone for k, h in enumerate(own)}
     assert len(set(named.values())) == len(named)
     assert all(named[tuple(words[t][s + k : s + k + 5])] == h for t, s, _, own in alone for k, h in enumerate(own))
+
+
+def test_many_small_buckets_are_compared_in_little_memory():
+    """Each bucket holds two ranges of 151 strings; in every third one, they share the first 51."""
+    random, buckets = np.random.default_rng(7), 3000
+    one, two = (random.integers(97, 123, (buckets, 550), np.uint8) for _ in range(2))
+    two[::3, :450], two[:, 450] = one[::3, :450], ord("A")
+    bucket = np.repeat(np.arange(buckets), 2)
+    number = np.zeros(2 * buckets, np.int32)
+    columns = {
+        "bucket": bucket, "digest": np.arange(2 * buckets), "strings": number + np.int32(151), "part": number,
+        "split": number > 0, "piece": [row.tobytes() for pair in zip(one, two, strict=True) for row in pair],
+    }
+    batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+    tracemalloc.start()
+    found = pa.Table.from_batches(repeated_strings._repeats(400)(iter([batch[:2501], batch[2501:]])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["digest"].to_pylist() == [k for k in range(2 * buckets) if k // 2 % 3 == 0]
+    assert set(zip(found["low"].to_pylist(), found["high"].to_pylist(), strict=True)) == {(0, 51)}
+    assert peak < 120e6
