@@ -90,3 +90,14 @@ def test_many_small_buckets_are_compared_in_little_memory():
     assert found["digest"].to_pylist() == [k for k in range(2 * buckets) if k // 2 % 3 == 0]
     assert set(zip(found["low"].to_pylist(), found["high"].to_pylist(), strict=True)) == {(0, 51)}
     assert peak < 120e6
+
+
+def test_equal_parts_of_neighbouring_documents_are_one_row(spark):
+    line = "one two three four five six seven eight nine.\n"
+    rows = [(3, line), (1, "A first line of eight words, all its own.\n" + line), (2, line * 2), (None, line), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    parts = paragraph_dedup._parts(docs, 8, False).groupBy("node").agg({"doc_id": "min", "first_word": "count"})
+    found = {r.node: r for r in paragraph_dedup._parts(docs, 8, True).collect()}
+    assert {r.node: r["min(doc_id)"] for r in parts.collect()} == {node: r.first_doc for node, r in found.items()}
+    assert sorted((r.first_doc, r.last_doc) for r in found.values())[-1] == (1, 3)
+    assert all(len(r.shingles) >= 4 * 4 for r in found.values())
