@@ -96,12 +96,13 @@ def rain_tree_depth_search(spark: SparkSession, folder: str, depths=range(1, 11)
     loop over depths runs on the driver and keeps only one number per depth.
     """
     out = run_folder(spark, "rain_tree_depth_search")
-    rows = labelled_archive_rows(spark, folder, out)
+    rows = ml.store_assembled_rows(labelled_archive_rows(spark, folder, out), f"{out}/assembled")
+    train, test = (rows.where(F.col("side") == side) for side in ("train", "test"))
     results = []
     with ml.small_scans(spark):
         for depth in depths:
-            _, scored = _fit_and_score(rows, "raining", maxDepth=depth)
-            acc = ml.accuracy(scored).select("accuracy").first()["accuracy"]
+            _, tree = ml.rain_tree(maxDepth=depth).getStages()
+            acc = ml.accuracy(ml.score(tree.fit(train), test)).select("accuracy").first()["accuracy"]
             results.append((int(depth), None if acc is None else float(acc)))
     best = max(results, key=lambda r: (-1.0 if r[1] is None else r[1], -r[0]))[0]
     schema = T.StructType(

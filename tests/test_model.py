@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daycast.operators import modeling as ml
 from daycast.plans import modeling
+from daycast.sources.schemas import FEATURE_COLUMNS
 from tests.helpers import bag
 
 
@@ -88,3 +89,19 @@ def test_training_rows_are_read_in_small_parts(spark, scratch, monkeypatch):
         sizes = stored.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert sum(sizes) == 1000 and max(sizes) <= 100
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_trees_of_assembled_rows_are_those_of_the_plain_rows(spark, scratch):
+    rows = [
+        (2001, k % 12 + 1, k % 28 + 1, float(k * 37 % 101), k % 2, float(k * 53 % 89), k // 2 % 2, int(k * 37 % 101 > 40 + 20 * (k % 2)),
+         "train" if k % 5 else "test")
+        for k in range(600)
+    ]
+    frame = spark.createDataFrame(rows, [*FEATURE_COLUMNS, "raining", "side"]).coalesce(1)
+    stored = ml.store_assembled_rows(frame, f"{scratch}/assembled")
+    assert sorted((r.side, r.raining, *r.features) for r in stored.collect()) == sorted((r[8], r[7], *r[:7]) for r in rows)
+    train = "side = 'train'"
+    for depth in (1, 4):
+        plain = ml.fit_rain_tree(frame.where(train), maxDepth=depth).stages[1]
+        tree = ml.rain_tree(maxDepth=depth).getStages()[1].fit(stored.where(train))
+        assert tree.toDebugString.split("\n")[1:] == plain.toDebugString.split("\n")[1:]
